@@ -36,7 +36,7 @@ def named_snapshots(snapshots: DataFrame) -> DataFrame:
     ``.tmp`` downloads, are dropped)."""
     name = F.col("file_name")
     city = F.regexp_extract(name, FILE_NAME_PATTERN, 1).try_cast("bigint")
-    day = F.try_to_date(F.regexp_extract(name, FILE_NAME_PATTERN, 2), "yyyy-MM-dd")
+    day = F.regexp_extract(name, FILE_NAME_PATTERN, 2).try_cast("date")
     named = snapshots.where(name.rlike(FILE_NAME_PATTERN))
     named = named.select(
         "*", city.alias("city_id"), day.alias("snapshot_date"))
@@ -101,11 +101,15 @@ def classified_versions(snapshots: DataFrame) -> DataFrame:
 
 
 def flatten_daily(classified: DataFrame) -> DataFrame:
-    """One row per forecast day of every valid file (day_index is 0-based)."""
-    valid = classified.where(F.col("reason").isNull())
+    """One row per forecast day of every valid file (day_index is 0-based).
+
+    ``daily`` is NULL for a damaged file, and exploding a NULL array yields no
+    row; no filter is needed, which keeps Catalyst from pushing the validity
+    test below the parse and parsing every body twice.
+    """
     zipped = F.arrays_zip(*[F.col("daily")[a].alias(a) for a in DAILY_ARRAYS])
-    rows = valid.select("city_id", "snapshot_date", "fetched_at",
-                        F.posexplode(zipped).alias("day_index", "d"))
+    rows = classified.select("city_id", "snapshot_date", "fetched_at",
+                             F.posexplode(zipped).alias("day_index", "d"))
     measures = []
     for m in MEASURES:
         c = F.col(f"d.{m}")
@@ -114,7 +118,7 @@ def flatten_daily(classified: DataFrame) -> DataFrame:
         measures.append(c.alias(m))
     return rows.select(
         "city_id", "snapshot_date", F.col("day_index").cast("int").alias("day_index"),
-        F.try_to_date(F.col("d.time"), "yyyy-MM-dd").alias("date"),
+        F.col("d.time").try_cast("date").alias("date"),
         *measures, "fetched_at",
     )
 

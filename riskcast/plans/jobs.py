@@ -10,15 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskcast.operators import cities as city_ops
+from riskcast.operators import clusters as cluster_ops
 from riskcast.operators import dashboard as dash_ops
 from riskcast.operators import gold as gold_ops
+from riskcast.operators import layers as layer_ops
 from riskcast.operators import reports as report_ops
+from riskcast.operators import rescore as rescore_ops
+from riskcast.operators import revisions as rev_ops
 from riskcast.operators import silver as silver_ops
 from riskcast.operators import snapshots as snap_ops
 from riskcast.operators import store as store_ops
-from riskcast.plans import defaults
-from riskcast.plans import inputs
-from riskcast.sources import tables
+from riskcast.operators import zones as zone_ops
+from riskcast.plans import defaults, inputs, pipeline
+from riskcast.plans.pipeline import RunOutputs
+from riskcast.session import new_work_dir
+from riskcast.sources import archive, tables
+from riskcast.sources.store_files import ForecastStore
 
 # ----------------------------------------------------------------- cities
 
@@ -296,3 +303,141 @@ def risk_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 def heatmap_row_order(spark: SparkSession, folder: str) -> DataFrame:
     """Order of the heatmap rows."""
     return dash_ops.heatmap_row_order(dash_ops.risk_heatmap(_selection(spark, folder)))
+
+
+# ---------------------------------------------------------- revisions
+
+
+def forecast_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each forecast value from one snapshot to the next."""
+    return rev_ops.forecast_revisions(gold_ops.with_risk(inputs.bronze(spark, folder)))
+
+
+def risk_level_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """City-days whose risk level changed between successive snapshots."""
+    return rev_ops.risk_level_changes(gold_ops.with_risk(inputs.bronze(spark, folder)))
+
+
+def forecast_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of the snapshots forecasting each city-day."""
+    return rev_ops.forecast_spread(inputs.bronze(spark, folder))
+
+
+def forecast_skill_by_lead(spark: SparkSession, folder: str) -> DataFrame:
+    """Error by lead time against the same-day forecast."""
+    return rev_ops.forecast_skill_by_lead(inputs.bronze(spark, folder))
+
+
+def lead_bias_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-lead linear correction of the maximum temperature."""
+    return rev_ops.lead_bias_model(inputs.bronze(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """File versions that arrived after a newer snapshot of their city."""
+    return rev_ops.late_arrivals(snap_ops.named_snapshots(tables.forecast_snapshots(spark, folder)))
+
+
+def missing_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Selected cities without a usable file on a fetch day."""
+    return rev_ops.missing_fetches(inputs.classified(spark, folder),
+                                   inputs.selected_cities(spark, folder))
+
+
+# ------------------------------------------------------ zones, clusters
+
+
+def risk_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of at-risk cities within 50 km, per date."""
+    return zone_ops.risk_zones(tables.forecasts(spark, folder), tables.cities(spark, folder))
+
+
+def city_risk_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of cities with similar seasonal risk profiles."""
+    return cluster_ops.city_risk_clusters(tables.forecasts(spark, folder),
+                                          tables.cities(spark, folder))
+
+
+# ------------------------------------------------------------- rescoring
+
+
+def stored_score_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows that disagree with the current scoring rules."""
+    return rescore_ops.stored_score_audit(tables.forecasts(spark, folder))
+
+
+def rescore_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecasts table rescored with the current rules."""
+    return rescore_ops.rescore_store(tables.forecasts(spark, folder), defaults.RUN_TS)
+
+
+# ------------------------------------------------------- runs and archive
+
+
+def layer_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and city counts of each layer of the default run, without writing."""
+    classified = inputs.classified(spark, folder)
+    selected = inputs.selected_cities(spark, folder)
+    silver = silver_ops.build_silver(snap_ops.flatten_daily(classified), selected)
+    gold = gold_ops.build_gold(silver, defaults.AS_OF)
+    cities_after, _ = store_ops.upsert_cities(tables.cities(spark, folder), selected)
+    loaded, _ = store_ops.prepare_forecast_batch(gold, cities_after, defaults.RUN_TS)
+    return layer_ops.layer_summary(classified, silver, gold, loaded, selected)
+
+
+def _fresh_store(spark: SparkSession, folder: str, label: str):
+    root = new_work_dir(spark, label)
+    store = ForecastStore(spark, f"{root}/store")
+    store.seed(tables.cities(spark, folder), tables.forecasts(spark, folder))
+    return store, RunOutputs(f"{root}/run")
+
+
+def daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily job on a copy of the stored tables in a fresh work folder
+    (below the session's checkpoint folder); returns the resulting forecasts."""
+    store, outputs = _fresh_store(spark, folder, "daily-run")
+    pipeline.run_daily(spark, tables.city_catalog(spark, folder),
+                       tables.forecast_snapshots(spark, folder), store, outputs,
+                       defaults.AS_OF, defaults.RUN_TS)
+    return store.forecasts()
+
+
+class _Stop(RuntimeError):
+    pass
+
+
+def replay_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop the daily job after the cities and a first group of forecast dates
+    are written, then run it again from the archive with a later load time;
+    returns the final forecasts table."""
+    store, outputs = _fresh_store(spark, folder, "replay-run")
+    catalog = tables.city_catalog(spark, folder)
+    snapshots = tables.forecast_snapshots(spark, folder)
+
+    def stop_after_first_group(name: str) -> None:
+        if name == "forecasts:0":
+            raise _Stop(name)
+
+    try:
+        pipeline.run_daily(spark, catalog, snapshots, store, outputs, defaults.AS_OF,
+                           defaults.RUN_TS, dates_per_commit=7,
+                           after_step=stop_after_first_group)
+    except _Stop:
+        pass
+    pipeline.run_daily(spark, catalog, snapshots, store, outputs, defaults.AS_OF,
+                       defaults.RUN_TS_REPLAY)
+    return store.forecasts()
+
+
+def rebuild_store_from_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecasts table as if the daily job had run on every fetch day."""
+    return pipeline.rebuild_store(tables.forecast_snapshots(spark, folder),
+                                  tables.city_catalog(spark, folder),
+                                  tables.cities(spark, folder))
+
+
+def archive_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the latest version of every archive file into a fresh archive
+    folder (one file per city and fetch day); returns what was written."""
+    root = new_work_dir(spark, "archive")
+    return archive.write_archive(inputs.classified(spark, folder), f"{root}/archive")
