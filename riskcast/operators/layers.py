@@ -1,4 +1,9 @@
-"""Row and city counts of each layer of a daily run, in one small result."""
+"""Row and city counts of each layer of a daily run, in one small result.
+
+Layers that share a lineage are counted together (archive files with their
+damaged ones, silver with its orphans, gold with its loaded rows), so the
+archive is read three times at most for seven figures.
+"""
 
 from __future__ import annotations
 
@@ -8,23 +13,26 @@ from pyspark.sql import functions as F
 LAYERS = ("bronze", "quarantined", "silver", "orphan", "gold", "loaded", "selected")
 
 
-def _count(df: DataFrame, layer: str, id_col: str = "city_id") -> DataFrame:
-    return df.agg(F.lit(layer).alias("layer"), F.count(F.lit(1)).alias("n_rows"),
-                  F.count_distinct(id_col).alias("n_cities"))
+def _pair(df: DataFrame, first: str, second: str, second_cond, id_col: str = "city_id"):
+    counts = df.agg(
+        F.count(F.lit(1)).alias("n1"), F.count_distinct(id_col).alias("c1"),
+        F.count_if(second_cond).alias("n2"),
+        F.count_distinct(F.when(second_cond, F.col(id_col))).alias("c2"))
+    return counts.select(F.stack(F.lit(2), F.lit(first), "n1", "c1", F.lit(second), "n2", "c2")
+                         .alias("layer", "n_rows", "n_cities"))
 
 
-def layer_summary(classified: DataFrame, silver: DataFrame, gold: DataFrame,
-                  loaded: DataFrame, selected: DataFrame) -> DataFrame:
+def layer_summary(classified: DataFrame, silver: DataFrame, checked_gold: DataFrame,
+                  selected: DataFrame) -> DataFrame:
     """Seven rows: kept archive files, damaged ones, silver rows, orphan silver
-    rows, gold rows, gold rows loaded into the store, and selected cities."""
+    rows, gold rows, gold rows loaded into the store (no constraint broken),
+    and selected cities. ``checked_gold`` carries a ``violation`` column."""
     parts = [
-        _count(classified, "bronze"),
-        _count(classified.where(F.col("reason").isNotNull()), "quarantined"),
-        _count(silver, "silver"),
-        _count(silver.where(F.col("city_ascii").isNull()), "orphan"),
-        _count(gold, "gold"),
-        _count(loaded, "loaded"),
-        _count(selected, "selected", "id"),
+        _pair(classified, "bronze", "quarantined", F.col("reason").isNotNull()),
+        _pair(silver, "silver", "orphan", F.col("city_ascii").isNull()),
+        _pair(checked_gold, "gold", "loaded", F.col("violation").isNull()),
+        selected.agg(F.lit("selected").alias("layer"), F.count(F.lit(1)).alias("n_rows"),
+                     F.count_distinct("id").alias("n_cities")),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -64,10 +64,15 @@ def parse_bodies(versions: DataFrame) -> DataFrame:
     aside: invalid_json, no_daily, unequal_arrays, or bad_values for arrays
     whose elements do not have the declared types).
     """
-    parsed = versions.withColumn(
-        "_parsed",
-        F.from_json("body", RESPONSE,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}),
+    # The parse sits inside a one-element generator: Catalyst cannot push a
+    # filter on its result below a generator, whereas through a projection it
+    # would substitute the parse into every predicate and re-run it.
+    parsed = versions.select(
+        "*",
+        F.explode(F.array(F.from_json(
+            "body", RESPONSE,
+            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}))).alias(
+            "_parsed"),
     )
     corrupt = F.col("_parsed._corrupt_record").isNotNull()
     daily = F.col("_parsed.daily")

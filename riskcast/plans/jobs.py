@@ -381,8 +381,9 @@ def layer_summary(spark: SparkSession, folder: str) -> DataFrame:
     silver = silver_ops.build_silver(snap_ops.flatten_daily(classified), selected)
     gold = gold_ops.build_gold(silver, defaults.AS_OF)
     cities_after, _ = store_ops.upsert_cities(tables.cities(spark, folder), selected)
-    loaded, _ = store_ops.prepare_forecast_batch(gold, cities_after, defaults.RUN_TS)
-    return layer_ops.layer_summary(classified, silver, gold, loaded, selected)
+    checked = store_ops.check_forecast_batch(
+        store_ops.conform_forecasts(gold, defaults.RUN_TS), cities_after)
+    return layer_ops.layer_summary(classified, silver, checked, selected)
 
 
 def _fresh_store(spark: SparkSession, folder: str, label: str):
