@@ -28,10 +28,12 @@ def write_archive(classified: DataFrame, root: str) -> DataFrame:
 
 
 def _whole_files(spark: SparkSession, root: str, **options) -> DataFrame:
-    reader = spark.read.option("wholetext", True)
+    """Whole files as one row each. ``text()`` takes ``wholetext`` as an argument
+    (its default would override a reader option of the same name)."""
+    reader = spark.read
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.text(root)
+    return reader.text(root, wholetext=True)
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
