@@ -110,6 +110,10 @@ def with_risk_columns(df, temp_max: str = "temperature_2m_max", rain: str = "pre
     raw = F.least(F.greatest(m, F.lit(model.peak_weight) * F.col("_peak")
                              + F.lit(model.mean_weight) * m), F.lit(model.score_cap))
     staged = staged.withColumn("_raw", F.when(F.col("_complete"), raw))
-    staged = staged.withColumn(score_name, round_half_even_binary(F.col("_raw")))
+    # The rounded score leaves through a one-element generator: a filter on the
+    # score or the level (at-risk rows, changed rows) stays above it instead of
+    # being pushed down with the whole scoring expression substituted into it.
+    staged = staged.drop("_T", "_P", "_W", "_C", "_mean", "_peak", "_complete").select(
+        "*", F.explode(F.array(round_half_even_binary(F.col("_raw")))).alias(score_name))
     staged = staged.withColumn(level_name, risk_level(F.col(score_name), model))
-    return staged.drop("_T", "_P", "_W", "_C", "_mean", "_peak", "_complete", "_raw")
+    return staged.drop("_raw")

@@ -38,13 +38,12 @@ def filter_view(view: DataFrame, cities: Sequence[str] | None = None,
 def filter_domain(view: DataFrame) -> DataFrame:
     """Every distinct name of the view with the view's first and last date.
 
-    Names and the date span are two aggregations. The span is exactly one row,
-    so broadcasting it is bounded and keeps the names spread over their tasks.
+    The date span is one row, aggregated first and attached as literals.
     """
-    names = view.groupBy("city_ascii").agg(F.lit(1).alias("_k"))
-    span = view.agg(F.min("date").alias("min_date"), F.max("date").alias("max_date"),
-                    F.lit(1).alias("_k"))
-    return names.join(F.broadcast(span), "_k").select("city_ascii", "min_date", "max_date")
+    span = view.agg(F.min("date"), F.max("date")).first()
+    names = view.select("city_ascii").distinct()
+    return names.select("city_ascii", F.lit(span[0]).cast("date").alias("min_date"),
+                        F.lit(span[1]).cast("date").alias("max_date"))
 
 
 def dashboard_kpis(selection: DataFrame) -> DataFrame:

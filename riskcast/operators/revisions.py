@@ -152,17 +152,17 @@ def late_arrivals(named: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
 def missing_fetches(classified: DataFrame, selected: DataFrame) -> DataFrame:
     """Selected cities without a usable file on a fetch day of the archive's span.
 
-    The span is a one-row aggregate, broadcast (bounded) to every city, whose
-    days are generated with ``sequence``; present files are removed with an
-    anti join on (city, day).
+    The archive's span is one row, aggregated first; each city's days are
+    generated with ``sequence`` and present files removed with an anti join
+    on (city, day).
     """
     usable = classified.where(F.col("reason").isNull()).select("city_id", "snapshot_date")
-    span = usable.agg(F.min("snapshot_date").alias("_first"),
-                      F.max("snapshot_date").alias("_last")).withColumn("_k", F.lit(1))
-    grid = (selected.select(F.col("id").alias("city_id"), "city_ascii").withColumn("_k", F.lit(1))
-            .join(F.broadcast(span), "_k")
-            .where(F.col("_first").isNotNull())
-            .select("city_id", "city_ascii",
-                    F.explode(F.sequence("_first", "_last")).alias("snapshot_date")))
+    first, last = usable.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    if first is None:
+        return selected.select(F.col("id").alias("city_id"), "city_ascii",
+                               F.lit(None).cast("date").alias("snapshot_date")).where(F.lit(False))
+    grid = selected.select(
+        F.col("id").alias("city_id"), "city_ascii",
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("snapshot_date"))
     return grid.join(usable.distinct(), ["city_id", "snapshot_date"], "left_anti").select(
         "city_id", "city_ascii", "snapshot_date")
