@@ -30,10 +30,22 @@ _FRAGMENT_NEEDS = {
     "cities_after": ["selected_cities"],
     "serving_rows": [],
     "selection_rows": ["serving_rows"],
+    "all_versions": [],
+    "all_classified": ["all_versions"],
+    "all_bronze_rows": ["all_classified"],
+    "scored_all_rows": ["all_bronze_rows"],
+    "scored_newest": ["newest_rows"],
+    "scored_store": ["store_measures"],
+    "store_measures": [],
+    "store_rescored": ["scored_store"],
+    "daily_batch": ["gold_rows", "cities_after"],
+    "daily_forecasts": ["daily_batch"],
 }
 
 # Fragments that are the scoring template applied to another relation.
-_SCORED = {"scored_bronze": "bronze_rows", "gold_rows": "silver_rows"}
+_SCORED = {"scored_bronze": "bronze_rows", "gold_rows": "silver_rows",
+           "scored_all_rows": "all_bronze_rows", "scored_newest": "newest_rows",
+           "scored_store": "store_measures"}
 
 
 def _text(name: str) -> str:
@@ -45,6 +57,8 @@ def _params() -> dict:
     return {
         "as_of": defaults.AS_OF.isoformat(),
         "run_ts": defaults.RUN_TS.isoformat(sep=" "),
+        "run_ts_replay": defaults.RUN_TS_REPLAY.isoformat(sep=" "),
+        "run_time": defaults.RUN_TIME_OF_DAY.isoformat(),
         "country": defaults.COUNTRY,
         "min_population": defaults.MIN_POPULATION,
         "view_date_from": defaults.VIEW_DATE_FROM.isoformat(),
