@@ -114,7 +114,7 @@ def fetch_partition_fn(transport_factory: Callable[[], Transport], policy: Fetch
                     continue
                 status, code, attempts, body = fetch_one(transport, sleep, policy,
                                                          float(row.lat), float(row.lng))
-                out.append((row.id, fetch_day, clock().replace(tzinfo=None), status, code,
+                out.append((row.id, fetch_day, clock(), status, code,
                             attempts, body))
                 if status == QUOTA:
                     stopped = True

@@ -97,3 +97,18 @@ def test_catalog_csv_by_header_name(spark, tmp_dir):
     assert rows[0].line_no < rows[1].line_no
     with pytest.raises(Exception):
         catalog_csv.read_catalog_csv(spark, f"{tmp_dir}/missing.csv").count()
+
+
+def test_fetch_and_archive_stores_successes_before_the_quota_error(spark, tmp_dir):
+    from riskcast.plans import pipeline
+
+    scripts = {10.0: [200], 11.0: [429], 12.0: [200]}
+    cat = catalog(spark, [catalog_row(i + 1, f"C{i}", 100000.0, i + 1, lat=lat)
+                          for i, lat in enumerate([10.0, 11.0, 12.0])])
+    with pytest.raises(fetch.QuotaExceeded):
+        pipeline.fetch_and_archive(spark, cat, dt.date(2026, 3, 1), f"{tmp_dir}/archive",
+                                   f"{tmp_dir}/work",
+                                   transport_factory=lambda: FakeTransport(scripts),
+                                   policy=fetch.FetchPolicy(partitions=1, pause_s=0.0))
+    stored = archive.read_archive(spark, f"{tmp_dir}/archive").collect()
+    assert [r.file_name for r in stored] == ["weather_1_2026-03-01.json"]
