@@ -442,3 +442,12 @@ def archive_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     folder (one file per city and fetch day); returns what was written."""
     root = new_work_dir(spark, "archive")
     return archive.write_archive(inputs.classified(spark, folder), f"{root}/archive")
+
+
+def risk_heatmap_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The heatmap of the default selection in wide form: one row per name, one
+    column per date of the selection (its dates are read first; their number
+    is the width of the matrix shown, bounded by the selected date range)."""
+    cells = dash_ops.risk_heatmap(_selection(spark, folder))
+    dates = sorted(r[0] for r in cells.select("date").distinct().collect())
+    return dash_ops.risk_heatmap_wide(cells, dates)
