@@ -29,11 +29,13 @@ def test_risk_zones_match_all_pairs_union_find(spark):
     pts = [(1, 33.0, -7.0), (2, 33.3, -7.0), (3, 33.6, -7.0), (4, 34.5, -7.0), (5, 33.0, -6.5),
            (6, 10.0, 10.0), (7, 10.0, 10.44), (8, -45.0, 179.9), (9, -45.0, -179.9),
            (10, 89.9, 0.0), (11, 89.9, 180.0)]
+    pts += [(100 + i, 20.0 + 0.01 * (i % 7), 5.0 + 0.013 * (i // 7)) for i in range(40)]
+    pts += [(200, 20.0, 5.46), (201, 20.0, 5.93), (202, 20.3, 5.0)]
     days = [dt.date(2026, 3, 1), dt.date(2026, 3, 2)]
     points = spark.createDataFrame(
         [(d, i, la, lo) for d in days for i, la, lo in pts if not (d == days[1] and i == 2)],
         "date date, city_id long, lat double, lng double")
-    edges = zones.close_pairs(points, 50.0)
+    edges = zones.close_links(points, 50.0)
     nodes = points.select("date", F.col("city_id").alias("node"))
     labels = {(r.date, r.node): r.label for r in zones.connected_components(nodes, edges).collect()}
     for d in days:
@@ -168,3 +170,32 @@ def test_clusters_cover_every_city_once(spark, sf_small):
         "city_id").distinct().join(tables.cities(spark, sf_small).select(
             F.col("id").alias("city_id")), "city_id").count()
     assert all(0 <= r.cluster < 4 for r in out)
+
+
+def test_risk_zones_on_the_tables_match_union_find(spark, sf_mid):
+    points = zones.at_risk_cities(tables.forecasts(spark, sf_mid), tables.cities(spark, sf_mid))
+    by_date = defaultdict(list)
+    for r in points.collect():
+        by_date[r.date].append((r.city_id, r.lat, r.lng))
+    expected = {}
+    for d, here in by_date.items():
+        parent = {p[0]: p[0] for p in here}
+
+        def find(x):
+            while parent[x] != x:
+                x = parent[x]
+            return x
+        for a in here:
+            for b in here:
+                if a[0] < b[0] and _haversine(a[1:], b[1:]) <= 50.0:
+                    ra, rb = find(a[0]), find(b[0])
+                    parent[max(ra, rb)] = min(ra, rb)
+        members = defaultdict(list)
+        for p in here:
+            members[find(p[0])].append(p[0])
+        for root, ms in members.items():
+            for m in ms:
+                expected[(d, m)] = (min(ms), len(ms))
+    got = {(r.date, r.city_id): (r.zone_id, r.zone_size)
+           for r in jobs.risk_zones(spark, sf_mid).collect()}
+    assert got == expected
