@@ -14,13 +14,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskcast.session import ensure_checkpoint_dir
+
 _INDEX_BITS = 33  # monotonically_increasing_id: partition id << 33 | row index
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
     """``df`` with a 1-based row number ``name`` following ``order``; give a
     total order (unique keys) for reproducible numbers."""
-    spark = df.sparkSession
+    ensure_checkpoint_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"))

@@ -8,7 +8,6 @@ as in local runs and tests, does ``ensure_checkpoint_dir`` set one.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,9 +26,14 @@ RECOMMENDED_CONF = {
 
 
 def local_session(app_name: str = "riskcast", cores: int | str = "*",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A local session for development and tests (no web UI), with a private
-    checkpoint folder on this machine; cluster sessions name a shared one."""
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  checkpoint_fallback: str | None = None) -> SparkSession:
+    """A local session for development and tests (no web UI).
+
+    A checkpoint folder configured for the installation is kept; only when
+    none is set does the session get ``checkpoint_fallback`` (or the
+    warehouse-based default of ``ensure_checkpoint_dir``).
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -40,11 +44,10 @@ def local_session(app_name: str = "riskcast", cores: int | str = "*",
     )
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
-    if not (extra or {}).get("spark.checkpoint.dir"):
-        builder = builder.config("spark.checkpoint.dir",
-                                 tempfile.mkdtemp(prefix="riskcast-local-"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if checkpoint_fallback and not checkpoint_dir(spark):
+        spark.conf.set("spark.checkpoint.dir", checkpoint_fallback)
     ensure_checkpoint_dir(spark)
     return spark
 

@@ -21,7 +21,7 @@ def spark():
 
     session = local_session(
         app_name="riskcast-tests", cores=4, shuffle_partitions=8,
-        extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="riskcast-tests-ckpt-")})
+        checkpoint_fallback=tempfile.mkdtemp(prefix="riskcast-tests-ckpt-"))
     yield session
     session.stop()
 
