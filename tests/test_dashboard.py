@@ -35,3 +35,18 @@ def test_global_row_number_is_a_dense_total_order(spark):
     out = global_row_number(df, [F.asc("k")], "n").collect()
     assert sorted(r.n for r in out) == list(range(1, 5001))
     assert all(r.n == r.k + 1 for r in out)
+
+
+def test_cached_view_and_selections(spark, sf_small):
+    from riskcast.plans.dashboard import DashboardData
+
+    data = DashboardData.from_folder(spark, sf_small)
+    try:
+        assert data.select(cities=[]).is_empty()
+        sel = data.select(levels=["Eleve", "Critique"])
+        assert not sel.is_empty()
+        kpi = sel.kpis().first()
+        assert kpi.n_cities == kpi.n_cities_at_risk
+        assert sel.heatmap_row_order().count() == sel.heatmap().select("city_ascii").distinct().count()
+    finally:
+        data.release()
