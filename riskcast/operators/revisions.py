@@ -166,3 +166,23 @@ def missing_fetches(classified: DataFrame, selected: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("snapshot_date"))
     return grid.join(usable.distinct(), ["city_id", "snapshot_date"], "left_anti").select(
         "city_id", "city_ascii", "snapshot_date")
+
+
+def fetch_coverage(classified: DataFrame, selected: DataFrame) -> DataFrame:
+    """Per selected city: fetch days with a usable file, first and last such day,
+    and the share of the archive's span covered (the span is one scalar,
+    aggregated first)."""
+    usable = classified.where(F.col("reason").isNull()).select(
+        "city_id", "snapshot_date").distinct()
+    first, last = usable.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    span_days = (last - first).days + 1 if first is not None else 0
+    per_city = usable.groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("n_days"), F.min("snapshot_date").alias("first_day"),
+        F.max("snapshot_date").alias("last_day"))
+    out = selected.select(F.col("id").alias("city_id"), "city_ascii").join(
+        per_city, "city_id", "left")
+    n = F.coalesce(F.col("n_days"), F.lit(0)).cast("bigint")
+    share = n.cast("double") / F.lit(float(span_days)) if span_days else F.lit(None).cast(
+        "double")
+    return out.select("city_id", "city_ascii", n.alias("n_days"), "first_day", "last_day",
+                      share.alias("share"))

@@ -451,3 +451,9 @@ def risk_heatmap_wide(spark: SparkSession, folder: str) -> DataFrame:
     cells = dash_ops.risk_heatmap(_selection(spark, folder))
     dates = sorted(r[0] for r in cells.select("date").distinct().collect())
     return dash_ops.risk_heatmap_wide(cells, dates)
+
+
+def fetch_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the archive's fetch days each selected city has a usable file for."""
+    return rev_ops.fetch_coverage(inputs.classified(spark, folder),
+                                  inputs.selected_cities(spark, folder))
