@@ -1,12 +1,10 @@
 """The forecast archive on a file system: one response file per city and fetch day.
 
 ``write_archive`` lays the kept version of every file out as
-``<root>/snapshot_date=<day>/file_name=<name>/part-*.txt`` with the body as
-the file's whole content; rewriting a name replaces only its own folder
-(dynamic partition overwrite), so a same-day re-fetch replaces the earlier
-file. ``read_archive`` reads that layout back, and ``read_json_folder`` reads
-a plain folder tree of ``*.json`` responses (one document per file, any
-indentation). Both return the archive table's shape (file_name, fetched_at,
+``<root>/snapshot_date=<day>/<file_name>`` with the body as the file's whole
+content; rewriting a name replaces that file, so a same-day re-fetch replaces
+the earlier one. ``read_archive`` / ``read_json_folder`` read a folder tree of
+``*.json`` responses back (one document per file, any indentation). Both return the archive table's shape (file_name, fetched_at,
 body), with the file's modification time as its arrival time.
 """
 
@@ -18,12 +16,51 @@ from pyspark.sql import functions as F
 from riskcast.operators.snapshots import archive_listing
 
 
-def write_archive(classified: DataFrame, root: str) -> DataFrame:
-    """Write one file per kept version; returns the listing of what was written."""
-    (classified.select("snapshot_date", "file_name", "body")
-     .repartition("snapshot_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date", "file_name").text(root))
+def _archive_writer(root: str):
+    """The function each task runs: write its files, then report what it wrote."""
+
+    def write(batches):
+        import uuid
+
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        fs, base = pafs.FileSystem.from_uri(root)
+        made = set()
+        for pdf in batches:
+            sizes = []
+            for day, name, body in zip(pdf["snapshot_date"], pdf["file_name"], pdf["body"]):
+                folder = f"{base}/snapshot_date={day}"
+                if folder not in made:
+                    fs.create_dir(folder, recursive=True)
+                    made.add(folder)
+                data = body.encode("utf-8")
+                # Written under a hidden temporary name, then renamed over any
+                # earlier file of the same name: a retried task rewrites the
+                # same bytes, and a reader never sees half a file.
+                tmp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+                with fs.open_output_stream(tmp) as out:
+                    out.write(data)
+                fs.move(tmp, f"{folder}/{name}")
+                sizes.append(len(data))
+            yield pd.DataFrame({"file_name": pdf["file_name"], "n_written": sizes})
+
+    return write
+
+
+def write_archive(classified: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
+    """Write one file per kept version, ``<root>/snapshot_date=<day>/<file_name>``,
+    replacing a file of the same name; returns the listing of what was written.
+
+    Tasks write their files directly through Arrow's file system layer (local,
+    HDFS or object stores), so there is no per-file commit step on the driver.
+    """
+    rows = classified.select(F.col("snapshot_date").cast("string").alias("snapshot_date"),
+                             "file_name", "body")
+    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    written = rows.repartition(n, "file_name").mapInPandas(
+        _archive_writer(root), "file_name string, n_written long")
+    written.write.format("noop").mode("overwrite").save()
     return archive_listing(classified)
 
 
@@ -38,11 +75,7 @@ def _whole_files(spark: SparkSession, root: str, **options) -> DataFrame:
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """Read an archive written by ``write_archive``."""
-    files = _whole_files(spark, root, basePath=root).select(
-        "value", "file_name", F.col("_metadata.file_modification_time").alias("fetched_at"))
-    # The text writer ends each file with one line separator after the body.
-    body = F.regexp_replace("value", r"\n\z", "")
-    return files.select(F.col("file_name").cast("string"), "fetched_at", body.alias("body"))
+    return read_json_folder(spark, root)
 
 
 def read_json_folder(spark: SparkSession, root: str) -> DataFrame:

@@ -112,3 +112,14 @@ def test_fetch_and_archive_stores_successes_before_the_quota_error(spark, tmp_di
                                    policy=fetch.FetchPolicy(partitions=1, pause_s=0.0))
     stored = archive.read_archive(spark, f"{tmp_dir}/archive").collect()
     assert [r.file_name for r in stored] == ["weather_1_2026-03-01.json"]
+
+
+def test_archive_round_trip_on_the_tables(spark, sf_small, tmp_dir):
+    from riskcast.plans import inputs
+
+    classified = inputs.classified(spark, sf_small)
+    archive.write_archive(classified, f"{tmp_dir}/archive")
+    back = snap_ops.classified_versions(archive.read_archive(spark, f"{tmp_dir}/archive"))
+    want = sorted((r.file_name, r.body, r.reason) for r in classified.collect())
+    got = sorted((r.file_name, r.body, r.reason) for r in back.collect())
+    assert got == want
