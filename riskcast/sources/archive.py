@@ -85,3 +85,15 @@ def read_json_folder(spark: SparkSession, root: str) -> DataFrame:
     return files.select(F.col("_metadata.file_name").alias("file_name"),
                         F.col("_metadata.file_modification_time").alias("fetched_at"),
                         F.col("value").alias("body"))
+
+
+def combine_archives(*sources: DataFrame) -> DataFrame:
+    """One archive from several sources (a table, folders of files), aligned by
+    column name and keeping every row; version selection happens downstream."""
+    if not sources:
+        raise ValueError("no archive source given")
+    out = sources[0].select("file_name", "fetched_at", "body")
+    for src in sources[1:]:
+        out = out.unionByName(src.select("file_name", "fetched_at", "body"),
+                              allowMissingColumns=True)
+    return out

@@ -123,3 +123,13 @@ def test_archive_round_trip_on_the_tables(spark, sf_small, tmp_dir):
     want = sorted((r.file_name, r.body, r.reason) for r in classified.collect())
     got = sorted((r.file_name, r.body, r.reason) for r in back.collect())
     assert got == want
+
+
+def test_combined_sources_pick_the_latest_version_across_them(spark, tmp_dir):
+    older = snapshots(spark, [("weather_1_2026-03-01.json", "2026-03-01T06:00:00", body(7))])
+    newer = snapshots(spark, [("weather_1_2026-03-01.json", "2026-03-01T08:00:00",
+                               body(7, tmax=33.0))])
+    combined = archive.combine_archives(older, newer)
+    assert combined.count() == 2
+    kept = snap_ops.classified_versions(combined).collect()
+    assert len(kept) == 1 and kept[0].body == body(7, tmax=33.0)
