@@ -41,3 +41,16 @@ def test_dashboard_filters_reach_the_scan(spark, sf_small):
 def test_reports_read_only_needed_columns(spark, sf_small):
     text = jobs.hottest_cities(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<city_id:bigint,temperature_2m_max:decimal(4,1)>" in text
+
+
+@pytest.mark.parametrize("name", ["select_cities", "read_bronze", "build_silver",
+                                  "worst_day_per_city", "hidden_namesakes"])
+def test_row_per_group_uses_partial_aggregation_not_windows(spark, sf_small, name):
+    plan = _plan(getattr(jobs, name)(spark, sf_small))
+    assert "Window" not in plan.replace("WindowGroupLimit", "")
+    assert "partial_" in plan
+
+
+def test_late_arrivals_windows_are_bucketed(spark, sf_small):
+    plan = _plan(jobs.late_arrivals(spark, sf_small))
+    assert "_bucket" in plan
