@@ -186,3 +186,10 @@ def fetch_coverage(classified: DataFrame, selected: DataFrame) -> DataFrame:
         "double")
     return out.select("city_id", "city_ascii", n.alias("n_days"), "first_day", "last_day",
                       share.alias("share"))
+
+
+def level_transition_counts(changes: DataFrame) -> DataFrame:
+    """How often each (previous, new) risk level pair occurs among snapshot-to-
+    snapshot changes, with whether the pair is an escalation."""
+    return changes.groupBy("previous_level", "new_level", "escalated").agg(
+        F.count(F.lit(1)).alias("n_changes"))

@@ -457,3 +457,8 @@ def fetch_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Share of the archive's fetch days each selected city has a usable file for."""
     return rev_ops.fetch_coverage(inputs.classified(spark, folder),
                                   inputs.selected_cities(spark, folder))
+
+
+def level_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of risk-level changes between successive snapshots, per level pair."""
+    return rev_ops.level_transition_counts(risk_level_changes(spark, folder))
