@@ -199,3 +199,19 @@ def test_risk_zones_on_the_tables_match_union_find(spark, sf_mid):
     got = {(r.date, r.city_id): (r.zone_id, r.zone_size)
            for r in jobs.risk_zones(spark, sf_mid).collect()}
     assert got == expected
+
+
+def test_clusters_assign_each_city_to_its_nearest_centre(spark, sf_mid):
+    from riskcast.operators import clusters
+
+    profiles = clusters.risk_profiles(tables.forecasts(spark, sf_mid), tables.cities(spark, sf_mid))
+    model, out = clusters.fit_clusters(profiles, k=4, seed=42)
+    centres = np.array(model.clusterCenters())
+    rows = out.select(*clusters.FEATURES, "cluster").collect()
+    x = np.array([[r[f] for f in clusters.FEATURES] for r in rows])
+    assigned = np.array([r.cluster for r in rows])
+    dist = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    assert (dist[np.arange(len(x)), assigned] <= dist.min(axis=1) + 1e-9).all()
+    within = dist[np.arange(len(x)), assigned].sum()
+    single = ((x - x.mean(axis=0)) ** 2).sum()
+    assert within < single
