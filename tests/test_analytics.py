@@ -215,3 +215,28 @@ def test_clusters_assign_each_city_to_its_nearest_centre(spark, sf_mid):
     within = dist[np.arange(len(x)), assigned].sum()
     single = ((x - x.mean(axis=0)) ** 2).sum()
     assert within < single
+
+
+def test_skill_by_lead_against_pandas(spark, sf_small):
+    import pandas as pd
+
+    bronze = inputs.bronze(spark, sf_small)
+    rows = pd.DataFrame([r.asDict() for r in bronze.select(
+        "city_id", "date", "snapshot_date", "temperature_2m_max", "precipitation_sum",
+        "wind_gusts_10m_max").collect()])
+    ref = rows[rows.snapshot_date == rows.date]
+    other = rows[rows.snapshot_date != rows.date]
+    pairs = other.merge(ref, on=["city_id", "date"], suffixes=("", "_ref"))
+    pairs["lead"] = [(d - s).days for d, s in zip(pairs.date, pairs.snapshot_date)]
+    got = {(r.lead_days, r.variable): r for r in revisions.forecast_skill_by_lead(bronze).collect()}
+    n_expected = 0
+    for var in revisions.SKILL_VARIABLES:
+        both = pairs.dropna(subset=[var, f"{var}_ref"])
+        for lead, grp in both.groupby("lead"):
+            diff = grp[var] - grp[f"{var}_ref"]
+            r = got[(lead, var)]
+            assert r.n_pairs == len(grp)
+            assert r.mae == pytest.approx(diff.abs().mean(), rel=1e-9)
+            assert r.bias == pytest.approx(diff.mean(), rel=1e-9, abs=1e-12)
+            n_expected += 1
+    assert len(got) == n_expected
