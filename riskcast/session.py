@@ -2,12 +2,12 @@
 
 Jobs read their scratch location from the session: the folder named by
 ``spark.checkpoint.dir`` (shared storage on a cluster). Only when it is unset,
-as in local runs and tests, does ``ensure_checkpoint_dir`` set one.
+as in a default installation, does ``ensure_checkpoint_dir`` choose one; the
+option itself cannot be set on a running session.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,7 +47,7 @@ def local_session(app_name: str = "riskcast", cores: int | str = "*",
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_fallback and not checkpoint_dir(spark):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_fallback)
+        spark.sparkContext.setCheckpointDir(checkpoint_fallback)
     ensure_checkpoint_dir(spark)
     return spark
 
@@ -68,18 +68,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
             spark.sparkContext.setCheckpointDir(current)
         return current
-    # Unset: fall back to shared storage the session already owns, the warehouse.
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    folder = f"{warehouse}/_riskcast_checkpoints"
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(_fallback_folder(spark))
+    return checkpoint_dir(spark)
+
+
+def _fallback_folder(spark: SparkSession) -> str:
+    """A folder all executors share: the user's home on the cluster's default file
+    system, or the session's warehouse where that file system is the local disk."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    home = jvm.org.apache.hadoop.fs.FileSystem.get(conf).getHomeDirectory().toString()
+    if home.startswith("file:"):
+        home = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{home.rstrip('/')}/_riskcast_checkpoints"
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder for one job run below the session's checkpoint folder."""
-    root = ensure_checkpoint_dir(spark).rstrip("/")
-    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file://", "").replace("file:", ""), exist_ok=True)
-    return path
+    """The name of a fresh folder for one job run below the session's checkpoint
+    folder; whoever writes to it creates it."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
