@@ -21,10 +21,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskcast.llm.batches import list_runs, of_schema, slices
+from riskcast.llm.batches import binary_runs, list_runs, of_schema, slices
+from riskcast.llm.tokens import ranges
 from riskcast.llm.words import NOT_SPACE, mix, shingle_hashes, word_hashes
 from riskcast.operators.components import connected_components
 from riskcast.session import new_work_dir
@@ -33,13 +35,17 @@ SHINGLE = 5
 PERCENT = 75
 BITMAP_WORDS = 32  # 64 bits each
 
-# Shingles count as frequent from this share of the texts on, as estimated from those
-# that recur within a few megabytes of text. The estimate sets only the order of
-# comparison, never the result, and at most so many are sent to the tasks (8 bytes each).
-FREQUENT_SHARE, FREQUENT_AT_LEAST, FREQUENT_AT_MOST = 0.001, 16, 2_000_000
+# Shingles that so many texts hold count as costly, as estimated from those that recur
+# within a task's input. The estimate sets only the order of comparison, never the
+# result, and at most so many are sent to the tasks (8 bytes each).
+COSTLY_FROM, COSTLY_AT_MOST = 32, 2_000_000
+COUNTED_AT_ONCE = 8_000_000
+PREFIX_REGION = np.uint64(2**64 // 5 * 2)  # prefixes rarely reach higher hashes
+LOOKUPS_PER_TASK = 2_000_000
 BROADCAST_ROWS = 1_000_000  # ids of 8 bytes
 
-_SETS = "doc_id long, n int, key long, bits array<long>, prefix array<long>, costly array<long>"
+_SETS = "doc_id long, n int, key long, bits array<long>, prefix binary, costly array<long>"
+_MEMBERS = "group long, key long, n int, hub long"
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -65,20 +71,29 @@ def _bitmap(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
-def frequent_shingles(docs: DataFrame, n_docs: int) -> np.ndarray:
-    """Estimated frequent shingles, sorted."""
-    def recurring(batches):
-        for batch in slices(batches, "text"):
-            found = np.sort(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column("text"))]))
-            first = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else found[:0].astype(int)
-            n = np.diff(np.append(first, len(found)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found[first[n > 2]].view(np.int64)), pa.array(n[n > 2])], names=["shingle", "n"])
+def costly_shingles(docs: DataFrame) -> np.ndarray:
+    """The shingles that many texts share, by estimate, sorted."""
+    def recurring(found: list[np.ndarray]) -> pa.RecordBatch:
+        values = np.sort(np.concatenate([np.zeros(0, np.uint64), *found]))
+        first = np.flatnonzero(np.append(values[:1] == values[:1], values[1:] != values[:-1]))
+        n = np.diff(np.append(first, len(values)))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(values[first[n > 2]].view(np.int64)), pa.array(n[n > 2])], names=["shingle", "n"])
 
-    least = max(FREQUENT_AT_LEAST, FREQUENT_SHARE * n_docs)
-    totals = docs.select("text").mapInArrow(recurring, "shingle long, n long").groupBy("shingle").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= least)
-    most = totals.orderBy(F.desc("n"), "shingle").limit(FREQUENT_AT_MOST).select("shingle").toArrow()
+    def count(batches):
+        found, n = [], 0
+        for batch in slices(batches, "text"):
+            own = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column("text"))])
+            found.append(own[own < PREFIX_REGION])
+            n += len(found[-1])
+            if n > COUNTED_AT_ONCE:
+                yield recurring(found)
+                found, n = [], 0
+        yield recurring(found)
+
+    totals = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(
+        F.sum("n").alias("n")).where(F.col("n") >= COSTLY_FROM)
+    most = totals.orderBy(F.desc("n"), "shingle").limit(COSTLY_AT_MOST).select("shingle").toArrow()
     return np.sort(most.column("shingle").to_numpy().view(np.uint64))
 
 
@@ -87,7 +102,7 @@ def _write_sets(docs: DataFrame, frequent: np.ndarray, path: str) -> DataFrame:
 
     def describe(batches):
         schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int32()), ("key", pa.int64()),
-                            ("bits", pa.list_(pa.int64())), ("prefix", pa.list_(pa.int64())),
+                            ("bits", pa.list_(pa.int64())), ("prefix", pa.binary()),
                             ("costly", pa.list_(pa.int64()))])
         frequent = np.append(shared.value, np.uint64(2**64 - 1))
         for batch in slices(batches, "text"):
@@ -99,9 +114,9 @@ def _write_sets(docs: DataFrame, frequent: np.ndarray, path: str) -> DataFrame:
                 others = own[~common][:length]
                 prefixes.append(others)
                 costly.append(own[common][:length - len(others)])
-            lists = [list_runs(np.concatenate([np.zeros(0, np.uint64), *x]).view(np.int64),
-                               np.concatenate([[0], np.cumsum([len(y) for y in x])]))
-                     for x in (prefixes, costly)]
+            lists = [runs(np.concatenate([np.zeros(0, np.uint64), *x]).view(np.int64),
+                          np.concatenate([[0], np.cumsum([len(y) for y in x])]))
+                     for x, runs in ((prefixes, binary_runs), (costly, list_runs))]
             bits = np.concatenate([np.zeros(0, np.int64), *map(_bitmap, sets)])
             yield of_schema(schema, [
                 batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int32()),
@@ -112,19 +127,69 @@ def _write_sets(docs: DataFrame, frequent: np.ndarray, path: str) -> DataFrame:
     return docs.sparkSession.read.schema(_SETS).parquet(path)
 
 
+def _deal(n_tasks: int):
+    """Packs the looked-up shingles of many texts into one row for each task that compares them."""
+    def deal(batches):
+        for batch in (x.slice(k, 1 << 16) for x in batches for k in range(0, x.num_rows, 1 << 16)):
+            prefix = batch.column("prefix").cast(pa.large_binary())
+            shingles = np.frombuffer(b"".join(prefix.to_pylist()), np.uint64)
+            text = np.repeat(np.arange(batch.num_rows, dtype=np.uint16),
+                             pc.binary_length(prefix).to_numpy() // 8)
+            task = (shingles % np.uint64(n_tasks)).astype(np.int32)
+            order = np.argsort(task, kind="stable")
+            ends = np.searchsorted(task[order], np.arange(n_tasks + 1))
+            keys, n = batch.column("key").to_numpy().tobytes(), batch.column("n").to_numpy().tobytes()
+            parts = [order[a:b] for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(n_tasks, dtype=np.int32)), pa.array([shingles[x].tobytes() for x in parts]),
+                 pa.array([text[x].tobytes() for x in parts]), pa.array([keys] * n_tasks),
+                 pa.array([n] * n_tasks)], names=["task", "shingles", "text", "keys", "n"])
+
+    return deal
+
+
+def _shared(packed: pa.Table) -> pa.Table:
+    """The groups of different texts that share a shingle; the same group is given once."""
+    read = lambda name, kind: [np.frombuffer(x, kind) for x in packed.column(name).to_pylist()]
+    shingles = np.concatenate([np.zeros(0, np.uint64), *read("shingles", np.uint64)])
+    texts = read("text", np.uint16)
+    keys, n = (np.concatenate([np.zeros(0, kind), *(x[t] for x, t in zip(read(name, kind), texts))])
+               for name, kind in (("keys", np.int64), ("n", np.int32)))
+    order = np.argsort(shingles, kind="stable")
+    shingles = shingles[order]
+    alone = np.ones(len(order) + 1, dtype=bool)
+    alone[1:-1] = shingles[1:] != shingles[:-1]
+    kept = ~(alone[1:] & alone[:-1])  # most shingles stand in one text
+    shingles, keys, n = shingles[kept], keys[order[kept]], n[order[kept]]
+    order = np.lexsort((keys, shingles))
+    shingles, keys, n = shingles[order], keys[order], n[order]
+    new = np.ones(len(keys), dtype=bool)  # copies of a text count once
+    new[1:] = (shingles[1:] != shingles[:-1]) | (keys[1:] != keys[:-1])
+    shingles, keys, n = shingles[new], keys[new], n[new]
+    first = np.flatnonzero(np.append(shingles[:1] == shingles[:1], shingles[1:] != shingles[:-1]))
+    size = np.diff(np.append(first, len(keys)))
+    name = np.add.reduceat(mix(keys.view(np.uint64)), first) if len(first) else keys.view(np.uint64)
+    kept = np.unique(np.where(size > 1, name, np.uint64(0)), return_index=True)[1]
+    kept = kept[size[kept] > 1]
+    rows = ranges(first[kept], size[kept])
+    return pa.table({"group": np.repeat(name[kept].view(np.int64), size[kept]), "key": keys[rows],
+                     "n": n[rows], "hub": np.repeat(keys[first[kept]], size[kept])})
+
+
 def _lookups(sets: DataFrame) -> DataFrame:
-    """(shingle, key, n, hub): the texts of every looked-up shingle that different texts share;
-    hub is the smallest of their keys."""
-    rare = sets.select(F.explode("prefix").alias("shingle"), "key", "n")
-    group = Window.partitionBy("shingle")
-    rare = rare.withColumns({"hub": F.min("key").over(group), "_last": F.max("key").over(group)})
-    rare = rare.where("hub < _last").drop("_last")
-    # A large part of all texts may share a frequent shingle: reduced before the
-    # shuffle, and joined in a way that adaptive execution can split.
-    costly = sets.select(F.explode("costly").alias("shingle"), "key", "n")
-    hubs = costly.groupBy("shingle").agg(F.min("key").alias("hub"), F.max("key").alias("_last"))
-    costly = costly.join(hubs.where("hub < _last").drop("_last"), "shingle")
-    return rare.unionByName(costly).distinct()
+    """(group, key, n, hub): the groups of different texts that share a looked-up shingle; hub is
+    the smallest of their keys."""
+    n_tasks = (sets.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0) // (8 * LOOKUPS_PER_TASK) + 1
+    dealt = sets.where("key IS NOT NULL").select("key", "n", "prefix").mapInArrow(
+        _deal(n_tasks), "task int, shingles binary, text binary, keys binary, n binary")
+    rare = dealt.groupBy("task").applyInArrow(_shared, _MEMBERS)
+    # A large part of all texts may share a costly shingle: such groups are reduced before
+    # the shuffle, and joined in a way that adaptive execution can split.
+    costly = sets.select(F.explode("costly").alias("group"), "key", "n").distinct()
+    groups = costly.groupBy("group").agg(F.min("key").alias("hub"), F.max("key").alias("_last"), F.bit_xor(
+        F.xxhash64("key")).alias("_name")).where("hub < _last")
+    groups = groups.groupBy("hub", "_last", "_name").agg(F.min("group").alias("group"))
+    return rare.unionByName(costly.join(groups.select("group", "hub"), "group")).distinct()
 
 
 def _similar(overlap, n_a, n_b):
@@ -187,11 +252,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark: SparkSession = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    frequent = frequent_shingles(docs, docs.count())
-    sets = _write_sets(docs, frequent, new_work_dir(spark, "shingle-prefixes"))
+    sets = _write_sets(docs, costly_shingles(docs), new_work_dir(spark, "shingle-prefixes"))
     groups = new_work_dir(spark, "shared-shingles")
     _lookups(sets).write.parquet(groups)
-    members = spark.read.schema("shingle long, key long, n int, hub long").parquet(groups)
+    members = spark.read.schema(_MEMBERS).parquet(groups)
 
     seen = members.select("key").distinct()
     texts = sets.join(seen, "key").groupBy("key").agg(
@@ -202,11 +266,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     reached = connected_components(linked)
     placed = members.join(reached.withColumnRenamed("node", "key"), "key", "left").join(
         reached.select(F.col("node").alias("hub"), F.col("label").alias("_hub_label")), "hub", "left").select(
-        "shingle", "key", "n", F.coalesce("label", "key").alias("label"),
+        "group", "key", "n", F.coalesce("label", "key").alias("label"),
         F.coalesce("_hub_label", "hub").alias("hub_label"))
     apart = placed.where("label <> hub_label").select(
-        "shingle", F.col("key").alias("x"), F.col("n").alias("n_x"), F.col("label").alias("label_x"))
-    left = apart.join(placed, "shingle").where(
+        "group", F.col("key").alias("x"), F.col("n").alias("n_x"), F.col("label").alias("label_x"))
+    left = apart.join(placed, "group").where(
         (F.col("label_x") != F.col("label"))
         & _similar(F.least("n", "n_x"), F.col("n"), F.col("n_x"))
         & ((F.col("x") < F.col("key")) | (F.col("label") == F.col("hub_label"))))
