@@ -33,18 +33,17 @@ from riskcast.session import new_work_dir
 
 SHINGLE = 5
 PERCENT = 75
-BITMAP_WORDS = 32  # 64 bits each
 
 # Shingles that so many texts hold count as costly, as estimated from those that recur
 # within a task's input. The estimate sets only the order of comparison, never the
 # result, and at most so many are sent to the tasks (8 bytes each).
-COSTLY_FROM, COSTLY_AT_MOST = 32, 2_000_000
+COSTLY_FROM, COSTLY_AT_MOST = 16, 2_000_000
 COUNTED_AT_ONCE = 8_000_000
 PREFIX_REGION = np.uint64(2**64 // 5 * 2)  # prefixes rarely reach higher hashes
 LOOKUPS_PER_TASK = 2_000_000
 BROADCAST_ROWS = 1_000_000  # ids of 8 bytes
 
-_SETS = "doc_id long, n int, key long, bits array<long>, prefix binary, costly array<long>"
+_SETS = "doc_id long, n int, key long, bits binary, prefix binary, costly array<long>"
 _MEMBERS = "group long, key long, n int, hub long"
 
 
@@ -65,10 +64,22 @@ def _key(shingles: np.ndarray) -> int | None:
     return int(mix(np.array([shingles.sum() + np.uint64(len(shingles))]))[0].astype(np.int64))
 
 
-def _bitmap(shingles: np.ndarray) -> np.ndarray:
-    bits = np.zeros(64 * BITMAP_WORDS, np.uint8)
-    bits[(shingles % np.uint64(64 * BITMAP_WORDS)).astype(np.int64)] = 1
-    return np.packbits(bits).view(np.int64)
+def _bitmap(shingles: np.ndarray) -> bytes:
+    """Two to four bits per shingle, a power of two in all; shingles set bits by their hashes."""
+    size = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    bits = np.zeros(size, np.uint8)
+    bits[(shingles & np.uint64(size - 1)).astype(np.int64)] = 1
+    return np.packbits(bits).tobytes()
+
+
+def _most_shared(bits_a: bytes, bits_b: bytes, n_a: int, n_b: int) -> int:
+    """A bound on the shingles that two sets share: every bit that only one map has stands for at
+    least one shingle that the other set lacks."""
+    a, b = np.frombuffer(bits_a, np.uint8), np.frombuffer(bits_b, np.uint8)
+    size = min(len(a), len(b))
+    a, b = (np.bitwise_or.reduce(x.reshape(-1, size)) for x in (a, b))
+    differ = a ^ b
+    return min(n_a - int(np.bitwise_count(differ & a).sum()), n_b - int(np.bitwise_count(differ & b).sum()))
 
 
 def costly_shingles(docs: DataFrame) -> np.ndarray:
@@ -78,7 +89,7 @@ def costly_shingles(docs: DataFrame) -> np.ndarray:
         first = np.flatnonzero(np.append(values[:1] == values[:1], values[1:] != values[:-1]))
         n = np.diff(np.append(first, len(values)))
         return pa.RecordBatch.from_arrays(
-            [pa.array(values[first[n > 2]].view(np.int64)), pa.array(n[n > 2])], names=["shingle", "n"])
+            [pa.array(values[first[n > 1]].view(np.int64)), pa.array(n[n > 1])], names=["shingle", "n"])
 
     def count(batches):
         found, n = [], 0
@@ -102,7 +113,7 @@ def _write_sets(docs: DataFrame, frequent: np.ndarray, path: str) -> DataFrame:
 
     def describe(batches):
         schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int32()), ("key", pa.int64()),
-                            ("bits", pa.list_(pa.int64())), ("prefix", pa.binary()),
+                            ("bits", pa.binary()), ("prefix", pa.binary()),
                             ("costly", pa.list_(pa.int64()))])
         frequent = np.append(shared.value, np.uint64(2**64 - 1))
         for batch in slices(batches, "text"):
@@ -117,11 +128,10 @@ def _write_sets(docs: DataFrame, frequent: np.ndarray, path: str) -> DataFrame:
             lists = [runs(np.concatenate([np.zeros(0, np.uint64), *x]).view(np.int64),
                           np.concatenate([[0], np.cumsum([len(y) for y in x])]))
                      for x, runs in ((prefixes, binary_runs), (costly, list_runs))]
-            bits = np.concatenate([np.zeros(0, np.int64), *map(_bitmap, sets)])
             yield of_schema(schema, [
                 batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int32()),
                 pa.array([_key(x) for x in sets], pa.int64()),
-                list_runs(bits, np.arange(len(sets) + 1) * BITMAP_WORDS), *lists])
+                pa.array([_bitmap(x) for x in sets], pa.binary()), *lists])
 
     docs.mapInArrow(describe, _SETS).write.parquet(path)
     return docs.sparkSession.read.schema(_SETS).parquet(path)
@@ -197,19 +207,21 @@ def _similar(overlap, n_a, n_b):
 
 
 def _possible(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) that sizes and bitmaps do not rule out: every bit of a's map that
-    b's lacks stands for at least one shingle that b lacks."""
+    """The ``pairs`` (a, b) that sizes and bitmaps do not rule out."""
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}")), side)
+    pairs = pairs.where(_similar(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b")))
     for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"),
-                                        F.col("bits").alias(f"bits_{side}")), side)
+        pairs = pairs.join(texts.select(F.col("key").alias(side), F.col("bits").alias(f"bits_{side}")), side)
 
-    def missing(x, y):
-        return sum(F.bit_count(F.get(x, F.lit(k)).bitwiseAND(F.bitwise_not(F.get(y, F.lit(k)))))
-                   for k in range(BITMAP_WORDS))
+    def compare(batches):
+        for batch in batches:
+            n_a, n_b, bits_a, bits_b = (batch.column(x).to_pylist() for x in ("n_a", "n_b", "bits_a", "bits_b"))
+            kept = [bool(_similar(_most_shared(x, y, n, m), n, m))
+                    for x, y, n, m in zip(bits_a, bits_b, n_a, n_b)]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    most = F.least(F.col("n_a") - missing("bits_a", "bits_b"), F.col("n_b") - missing("bits_b", "bits_a"))
-    return pairs.where(_similar(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"))).where(
-        _similar(most, F.col("n_a"), F.col("n_b"))).select("a", "b")
+    return pairs.mapInArrow(compare, "a long, b long")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
