@@ -38,9 +38,9 @@ PERCENT = 75
 # within a task's input. The estimate sets only the order of comparison, never the
 # result, and at most so many are sent to the tasks (8 bytes each).
 COSTLY_FROM, COSTLY_AT_MOST = 16, 2_000_000
-COUNTED_AT_ONCE = 8_000_000
+COUNTED_AT_ONCE = 3_000_000
 PREFIX_REGION = np.uint64(2**64 // 5 * 2)  # prefixes rarely reach higher hashes
-LOOKUPS_PER_TASK = 2_000_000
+LOOKUPS_PER_TASK = 1_000_000
 BROADCAST_ROWS = 1_000_000  # ids of 8 bytes
 
 _SETS = "doc_id long, n int, key long, bits binary, prefix binary, costly array<long>"

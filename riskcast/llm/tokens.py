@@ -25,7 +25,7 @@ from riskcast.llm.words import NOT_SPACE, text_bytes
 
 VOCABULARY = "byte_bpe_50k.json"
 # Pieces whose ids a process keeps between batches (about 150 bytes each).
-MAX_KNOWN_PIECES = 1_000_000
+MAX_KNOWN_PIECES = 500_000
 _OTHER_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _SPACE = ~NOT_SPACE
 _LETTER, _MARK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)

@@ -28,6 +28,7 @@ ALPHANUMERIC = np.zeros(256, dtype=bool)
 for _first, _last in ((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)):
     ALPHANUMERIC[_first:_last + 1] = True
 
+_AT_ONCE = 1 << 20
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -75,15 +76,23 @@ def word_spans(raw: np.ndarray, bounds: np.ndarray, word_byte: np.ndarray):
     return starts, ends, np.searchsorted(starts, bounds)
 
 
+def _hashes_between(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(raw) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUE[raw] * _power_table(_BASE, len(raw)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(raw))[starts])
+
+
 def word_hashes(texts: pa.Array, word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One hash per word of all texts, and the number of each text's first word."""
     raw, bounds = text_bytes(texts)
     starts, ends, first_word = word_spans(raw, bounds, word_byte)
-    if not len(starts):
-        return np.zeros(0, np.uint64), first_word
-    sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUE[raw] * _power_table(_BASE, len(raw)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(raw))[starts]), first_word
+    found, done = np.zeros(len(starts), np.uint64), 0
+    while done < len(starts):  # a megabyte at a time, or one longer word
+        stop = max(done + 1, int(np.searchsorted(ends, starts[done] + _AT_ONCE)))
+        first, last = starts[done], ends[stop - 1]
+        found[done:stop] = _hashes_between(raw[first:last], starts[done:stop] - first, ends[done:stop] - first)
+        done = stop
+    return found, first_word
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
