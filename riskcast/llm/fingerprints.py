@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskcast.session import ensure_checkpoint_dir
+
 TOKEN = r"\S{1,16}"
 RUN, PAIR = 5, 2  # tokens of an anchor, and of the inner substring
 KEPT = 64
@@ -84,30 +86,31 @@ def _ranges(ids: DataFrame, n: int) -> Column:
     return F.when(F.col("doc_id").isNull(), -1).otherwise(group * width + below(inside))
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], prepare=lambda docs: docs) -> DataFrame:
     """Add ``next``, a struct of ``columns`` of the document that follows in descending order of
-    ``doc_id``; the first one follows the last.
+    ``doc_id``; the first one follows the last. ``prepare`` adds columns to ``docs`` beforehand.
 
     Documents are dealt out by ranges of ids, and a window orders each range; what
     follows a range's last document is the first of the next range. Documents of the
     same id are ordered by their texts, those without id come last.
     """
     spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     n = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = docs.select("doc_id")
     part = _ranges(ids, n)
     heads = ids.groupBy(part.alias("_range")).agg(F.max("doc_id").alias("_head"))
     found = sorted(heads.collect(), reverse=True)  # one row per range
     if not found:
-        return docs.withColumn("next", F.struct(*columns))
+        return prepare(docs).withColumn("next", F.struct(*columns))
     after = [(r["_range"], *found[(k + 1) % len(found)]) for k, r in enumerate(found)]
     followers = spark.createDataFrame(after, "_after int, _range int, _head long")
     numbered = docs.withColumns({"_range": part, "_tie": F.xxhash64("text")})
     firsts = numbered.join(F.broadcast(followers.withColumnRenamed("_range", "_of")),  # n rows
                            F.col("doc_id").eqNullSafe(F.col("_head")) & (F.col("_range") == F.col("_of")))
-    firsts = firsts.groupBy("_after").agg(F.max_by(F.struct(*columns), "_tie").alias("_first"))
+    firsts = prepare(firsts.checkpoint()).groupBy("_after").agg(F.max_by(F.struct(*columns), "_tie").alias("_first"))
     order = Window.partitionBy("_range").orderBy(F.col("doc_id").desc_nulls_last(), F.col("_tie").desc())
-    led = numbered.withColumn("next", F.lead(F.struct(*columns)).over(order))
+    led = prepare(numbered).withColumn("next", F.lead(F.struct(*columns)).over(order))
     joined = led.join(firsts, (F.col("_range") == F.col("_after")) & F.col("next").isNull(), "left")
     return joined.withColumn("next", F.coalesce("next", "_first")).drop("_range", "_tie", "_after", "_first")
 
@@ -122,7 +125,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     empty; other columns are left out.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    paired = with_next(with_fingerprint(texts, "text", "own"), ["text", "own"])
+    paired = with_next(texts, ["text", "own"], lambda docs: with_fingerprint(docs, "text", "own"))
     n = F.length("text")
     cut = F.floor(n / 3).cast("int")
     edited = paired.select(
