@@ -50,6 +50,14 @@ def select_cities(catalog: DataFrame, country: str = DEFAULT_COUNTRY,
         *SELECTED_COLUMNS)
 
 
+def first_line_per_id(selected: DataFrame) -> DataFrame:
+    """Selected cities with each id once: where two names share an id, the earlier line."""
+    other = [c for c in selected.columns if c != "id"]
+    first = selected.groupBy("id").agg(F.min_by(F.struct(*other), "line_no").alias("first"))
+    return first.select(*[F.col(c) if c == "id" else F.col(f"first.{c}").alias(c)
+                          for c in selected.columns])
+
+
 def preview_cities(selected: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` selected cities in catalog order (a top-k, not a full sort)."""
     return selected.orderBy("line_no").limit(n)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskcast.operators.cities import first_line_per_id
 from riskcast.functions import at_risk, mean_of_tenths, rounded_mean_of_tenths, tenths
 from riskcast.schemas import SERVING_COLUMNS
 
@@ -136,7 +137,7 @@ def region_daily_risk(forecasts: DataFrame, selected: DataFrame) -> DataFrame:
     One ``rollup`` computes all three levels in a single aggregation; the
     grouping id tells a subtotal's NULL from a NULL region.
     """
-    regions = selected.select(F.col("id").alias("_rid"), "admin_name")
+    regions = first_line_per_id(selected).select(F.col("id").alias("_rid"), "admin_name")
     j = forecasts.join(regions, forecasts["city_id"] == regions["_rid"], "left")
     agg = j.rollup("admin_name", "date").agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -19,6 +19,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskcast.operators.cities import first_line_per_id
 from riskcast.schemas import MEASURES, SILVER_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -44,7 +45,7 @@ def enrich_with_cities(rows: DataFrame, selected: DataFrame) -> DataFrame:
     measured size is under the threshold and otherwise shuffles both sides,
     splitting a hot city's partition.
     """
-    dim = selected.select(F.col("id").alias("_city_key"), *CITY_ATTRIBUTES)
+    dim = first_line_per_id(selected).select(F.col("id").alias("_city_key"), *CITY_ATTRIBUTES)
     joined = rows.join(dim, rows["city_id"] == dim["_city_key"], "left").drop("_city_key")
     return joined.select(*SILVER_COLUMNS)
 

@@ -25,7 +25,6 @@ FILE_NAME_PATTERN = r"^weather_([0-9]+)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$"
 REASON_INVALID_JSON = "invalid_json"
 REASON_NO_DAILY = "no_daily"
 REASON_UNEQUAL_ARRAYS = "unequal_arrays"
-REASON_BAD_VALUES = "bad_values"
 
 BRONZE_COLUMNS = ("city_id", "snapshot_date", "day_index", "date") + MEASURES + ("fetched_at",)
 
@@ -61,41 +60,30 @@ def parse_bodies(versions: DataFrame) -> DataFrame:
 
     Adds ``daily`` (the parsed arrays, or NULL), ``n_days`` (their common
     length when valid) and ``reason`` (NULL when valid, else why the file is set
-    aside: invalid_json, no_daily, unequal_arrays, or bad_values for arrays
-    whose elements do not have the declared types).
+    aside: invalid_json, no_daily or unequal_arrays). Elements are read as text, so
+    no single value can spoil a file; a variable that a response lacks is missing
+    on every day.
     """
     # The parse sits inside a one-element generator: Catalyst cannot push a
     # filter on its result below a generator, whereas through a projection it
     # would substitute the parse into every predicate and re-run it.
-    parsed = versions.select(
-        "*",
-        F.explode(F.array(F.from_json(
-            "body", RESPONSE,
-            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}))).alias(
-            "_parsed"),
-    )
-    corrupt = F.col("_parsed._corrupt_record").isNotNull()
+    parsed = versions.select("*", F.explode(F.array(F.struct(
+        F.from_json("body", RESPONSE)["daily"].alias("daily"),
+        # In brackets, anything but one whole value is not a list of one.
+        F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))).alias("n_values")))).alias("_parsed"))
     daily = F.col("_parsed.daily")
-    sizes = [F.size(daily[a]) for a in DAILY_ARRAYS]
-    all_present = F.lit(True)
+    equal = daily["time"].isNotNull()
     for a in DAILY_ARRAYS:
-        all_present = all_present & daily[a].isNotNull()
-    equal = F.lit(True)
-    for s in sizes[1:]:
-        equal = equal & (s == sizes[0])
-    daily_text = F.get_json_object("body", "$.daily")
+        equal = equal & (daily[a].isNull() | (F.size(daily[a]) == F.size(daily["time"])))
     reason = (
-        F.when(corrupt & F.get_json_object("body", "$").isNull(), REASON_INVALID_JSON)
-        .when(corrupt & (daily_text.isNull() | ~F.ltrim(daily_text).startswith("{")),
-              REASON_NO_DAILY)
-        .when(corrupt, REASON_BAD_VALUES)
+        F.when(F.coalesce(F.col("_parsed.n_values"), F.lit(0)) != 1, REASON_INVALID_JSON)
         .when(daily.isNull(), REASON_NO_DAILY)
-        .when(~(all_present & equal), REASON_UNEQUAL_ARRAYS)
+        .when(~equal, REASON_UNEQUAL_ARRAYS)
     )
     return parsed.select(
         *versions.columns,
         F.when(reason.isNull(), daily).alias("daily"),
-        F.when(reason.isNull(), sizes[0]).alias("n_days"),
+        F.when(reason.isNull(), F.size(daily["time"])).alias("n_days"),
         reason.alias("reason"),
     )
 
@@ -112,14 +100,18 @@ def flatten_daily(classified: DataFrame) -> DataFrame:
     row; no filter is needed, which keeps Catalyst from pushing the validity
     test below the parse and parsing every body twice.
     """
-    zipped = F.arrays_zip(*[F.col("daily")[a].alias(a) for a in DAILY_ARRAYS])
+    daily = F.col("daily")
+    zipped = F.arrays_zip(*[
+        F.coalesce(daily[a], F.transform(daily["time"], lambda _: F.lit(None).cast("string"))).alias(a)
+        for a in DAILY_ARRAYS])
     rows = classified.select("city_id", "snapshot_date", "fetched_at",
                              F.posexplode(zipped).alias("day_index", "d"))
     measures = []
     for m in MEASURES:
-        c = F.col(f"d.{m}")
-        if m not in ("precipitation_probability_max", "weather_code"):
-            c = F.when(~F.isnan(c), c)  # NaN spelled in a body means missing
+        c = F.col("d")[m].try_cast("double")
+        c = F.when(~F.isnan(c), c)  # NaN spelled in a body means missing
+        if m in ("precipitation_probability_max", "weather_code"):
+            c = c.try_cast("int")
         measures.append(c.alias(m))
     return rows.select(
         "city_id", "snapshot_date", F.col("day_index").cast("int").alias("day_index"),

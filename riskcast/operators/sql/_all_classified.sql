@@ -3,10 +3,10 @@ SELECT file_name, fetched_at, body, city_id, snapshot_date,
          WHEN NOT json_valid(body) THEN 'invalid_json'
          WHEN json_type(body, '$.daily') IS DISTINCT FROM 'OBJECT' THEN 'no_daily'
          WHEN n_time IS NULL
-           OR n_tmax IS DISTINCT FROM n_time OR n_tmin IS DISTINCT FROM n_time
-           OR n_rain IS DISTINCT FROM n_time OR n_prob IS DISTINCT FROM n_time
-           OR n_wind IS DISTINCT FROM n_time OR n_gust IS DISTINCT FROM n_time
-           OR n_code IS DISTINCT FROM n_time THEN 'unequal_arrays'
+           OR n_tmax <> n_time OR n_tmin <> n_time
+           OR n_rain <> n_time OR n_prob <> n_time
+           OR n_wind <> n_time OR n_gust <> n_time
+           OR n_code <> n_time THEN 'unequal_arrays'
        END AS reason,
        n_time AS n_days
 FROM (

@@ -2,7 +2,7 @@
 WITH b AS (
   SELECT id, city_ascii, CAST(lat AS DECIMAL(9,6)) AS lat, CAST(lng AS DECIMAL(9,6)) AS lng,
          CAST(population AS INTEGER) AS population
-  FROM selected_cities
+  FROM (SELECT * FROM selected_cities QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_no) = 1)
 )
 SELECT coalesce(b.id, s.id) AS id,
        CASE WHEN b.id IS NULL THEN 'not_selected' WHEN s.id IS NULL THEN 'new'

@@ -1,6 +1,6 @@
 -- uses: scored_newest, classified_versions, cities_after
 WITH last AS (SELECT max(snapshot_date) AS d FROM classified_versions WHERE reason IS NULL)
-SELECT CAST(city_id AS BIGINT) * 100000 + (date - DATE '1970-01-01') AS id,
+SELECT row_number() OVER (ORDER BY city_id, date) AS id,
        CAST(city_id AS BIGINT) AS city_id, date,
        TRY_CAST(temperature_2m_max AS DECIMAL(4,1)) AS temperature_2m_max,
        TRY_CAST(temperature_2m_min AS DECIMAL(4,1)) AS temperature_2m_min,

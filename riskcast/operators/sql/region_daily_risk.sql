@@ -1,6 +1,6 @@
 -- uses: selected_cities
 WITH j AS (
-  SELECT f.*, s.admin_name FROM forecasts f LEFT JOIN selected_cities s ON f.city_id = s.id
+  SELECT f.*, s.admin_name FROM forecasts f LEFT JOIN (SELECT * FROM selected_cities QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_no) = 1) s ON f.city_id = s.id
 )
 SELECT CASE grouping(admin_name, date) WHEN 0 THEN 'region_date' WHEN 1 THEN 'region'
             ELSE 'total' END AS group_level,

@@ -18,5 +18,6 @@ WITH batch AS (
 SELECT f.* FROM forecasts f
 WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.city_id = f.city_id AND b.date = f.date)
 UNION ALL
-SELECT coalesce(f.id, b.city_id * 100000 + (b.date - DATE '1970-01-01')) AS id, b.*
+SELECT coalesce(f.id, (SELECT coalesce(max(id), 0) FROM forecasts)
+                    + row_number() OVER (ORDER BY b.city_id, b.date)) AS id, b.*
 FROM batch b LEFT JOIN forecasts f ON b.city_id = f.city_id AND b.date = f.date

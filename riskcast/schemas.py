@@ -91,18 +91,17 @@ CITY_NAME_LIMIT = 100
 # The `daily` object of a forecast response: parallel arrays, one entry per day.
 DAILY = T.StructType([
     T.StructField("time", T.ArrayType(T.StringType())),
-    T.StructField("temperature_2m_max", T.ArrayType(T.DoubleType())),
-    T.StructField("temperature_2m_min", T.ArrayType(T.DoubleType())),
-    T.StructField("precipitation_sum", T.ArrayType(T.DoubleType())),
-    T.StructField("precipitation_probability_max", T.ArrayType(T.IntegerType())),
-    T.StructField("wind_speed_10m_max", T.ArrayType(T.DoubleType())),
-    T.StructField("wind_gusts_10m_max", T.ArrayType(T.DoubleType())),
-    T.StructField("weather_code", T.ArrayType(T.IntegerType())),
+    T.StructField("temperature_2m_max", T.ArrayType(T.StringType())),
+    T.StructField("temperature_2m_min", T.ArrayType(T.StringType())),
+    T.StructField("precipitation_sum", T.ArrayType(T.StringType())),
+    T.StructField("precipitation_probability_max", T.ArrayType(T.StringType())),
+    T.StructField("wind_speed_10m_max", T.ArrayType(T.StringType())),
+    T.StructField("wind_gusts_10m_max", T.ArrayType(T.StringType())),
+    T.StructField("weather_code", T.ArrayType(T.StringType())),
 ])
 DAILY_ARRAYS = tuple(f.name for f in DAILY.fields)
 RESPONSE = T.StructType([
     T.StructField("daily", DAILY),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
 
 # Silver and gold column orders.

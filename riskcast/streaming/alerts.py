@@ -59,7 +59,7 @@ def merge_batch(batch: DataFrame, batch_id: int, target: AlertTarget) -> None:
         "first_alert_at"), "snapshot_date", "risk_level")).persist()
     try:
         touched = cand.select("date").distinct()
-        existing = read_partitioned(spark, target.table, ALERT_SCHEMA).join(
+        existing = read_partitioned(spark, target.table, ALERT_SCHEMA, "date", target.staging).join(
             touched, "date", "left_semi").select(*ALERT_COLUMNS)
         raised = cand.join(existing.select("city_id", "date"), ["city_id", "date"], "left_anti")
         (raised.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -78,4 +78,4 @@ def start_alerts(stream: DataFrame, target: AlertTarget, checkpoint: str) -> Str
 
 
 def read_alerts(spark, target: AlertTarget) -> DataFrame:
-    return read_partitioned(spark, target.table, ALERT_SCHEMA).select(*ALERT_COLUMNS)
+    return read_partitioned(spark, target.table, ALERT_SCHEMA, "date", target.staging).select(*ALERT_COLUMNS)

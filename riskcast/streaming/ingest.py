@@ -71,7 +71,7 @@ def merge_batch(batch: DataFrame, batch_id: int, target: IngestTarget,
          .partitionBy("batch_id").parquet(target.quarantine))
         best = best_per_city_day(scored_rows(checked).select(*TARGET_COLUMNS))
         touched = best.select("date").distinct()
-        existing = read_partitioned(spark, target.table, TARGET_SCHEMA).join(
+        existing = read_partitioned(spark, target.table, TARGET_SCHEMA, "date", target.staging).join(
             touched, "date", "left_semi").select(*TARGET_COLUMNS)
         merged = best_per_city_day(existing.unionByName(best))
         stage(batch_id, "merged")
@@ -95,4 +95,4 @@ def start_ingest(stream: DataFrame, target: IngestTarget, checkpoint: str,
 
 
 def read_target(spark, target: IngestTarget) -> DataFrame:
-    return read_partitioned(spark, target.table, TARGET_SCHEMA).select(*TARGET_COLUMNS)
+    return read_partitioned(spark, target.table, TARGET_SCHEMA, "date", target.staging).select(*TARGET_COLUMNS)
