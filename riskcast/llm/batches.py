@@ -24,6 +24,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             stop = max(start + 1, int(np.searchsorted(ends, done + max_bytes, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # Python workers serve many tasks; what this one has freed goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def binary_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

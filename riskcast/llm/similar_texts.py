@@ -38,9 +38,10 @@ PERCENT = 75
 # within a task's input. The estimate sets only the order of comparison, never the
 # result, and at most so many are sent to the tasks (8 bytes each).
 COSTLY_FROM, COSTLY_AT_MOST = 16, 2_000_000
-COUNTED_AT_ONCE = 3_000_000
+COUNTED_AT_ONCE = 2_000_000
 PREFIX_REGION = np.uint64(2**64 // 5 * 2)  # prefixes rarely reach higher hashes
-LOOKUPS_PER_TASK = 1_000_000
+LOOKUPS_PER_TASK = 500_000
+TEXT_BYTES = 2 << 20  # hashed at once
 BROADCAST_ROWS = 1_000_000  # ids of 8 bytes
 
 _SETS = "doc_id long, n int, key long, bits binary, prefix binary, costly array<long>"
@@ -93,7 +94,7 @@ def costly_shingles(docs: DataFrame) -> np.ndarray:
 
     def count(batches):
         found, n = [], 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             own = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column("text"))])
             found.append(own[own < PREFIX_REGION])
             n += len(found[-1])
@@ -116,7 +117,7 @@ def _write_sets(docs: DataFrame, frequent: np.ndarray, path: str) -> DataFrame:
                             ("bits", pa.binary()), ("prefix", pa.binary()),
                             ("costly", pa.list_(pa.int64()))])
         frequent = np.append(shared.value, np.uint64(2**64 - 1))
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             sets = shingle_sets(batch.column("text"))
             prefixes, costly = [], []
             for own in sets:
@@ -234,7 +235,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
         wanted = F.broadcast(wanted)
 
     def read(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             sets = shingle_sets(batch.column("text"))
             bounds = np.concatenate([[0], np.cumsum([len(x) for x in sets])])
             values = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
