@@ -41,6 +41,7 @@ COSTLY_FROM, COSTLY_AT_MOST = 16, 2_000_000
 COUNTED_AT_ONCE = 2_000_000
 PREFIX_REGION = np.uint64(2**64 // 5 * 2)  # prefixes rarely reach higher hashes
 LOOKUPS_PER_TASK = 500_000
+STAR_ROUNDS = 1  # more comparisons with one text of each group, before any with all
 TEXT_BYTES = 2 << 20  # hashed at once
 BROADCAST_ROWS = 1_000_000  # ids of 8 bytes
 
@@ -255,6 +256,18 @@ def _verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
     return both.where(_similar(overlap, F.size("in_a"), F.size("in_b"))).select("a", "b").checkpoint()
 
 
+def _placed(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """``members`` with the component that each text and its group's largest component have so far;
+    groups that are connected as a whole are left out."""
+    labels = connected_components(linked)
+    known = members.join(labels.withColumnRenamed("node", "key"), "key", "left").select(
+        "group", "key", "n", F.coalesce("label", "key").alias("label"))
+    sizes = known.groupBy("group", "label").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("group").agg(F.max_by("label", F.struct("size", "label")).alias("hub_label"),
+                                         F.count(F.lit(1)).alias("n_labels"))
+    return known.join(largest.where("n_labels > 1").drop("n_labels"), "group").checkpoint()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group ``docs`` (doc_id, text) by likeness: doc_id, n_shingles and component_id, the smallest
     doc_id that links lead to, one's own included.
@@ -276,11 +289,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = members.where("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
     linked = _verified(_possible(stars, texts), texts, docs)
 
-    reached = connected_components(linked)
-    placed = members.join(reached.withColumnRenamed("node", "key"), "key", "left").join(
-        reached.select(F.col("node").alias("hub"), F.col("label").alias("_hub_label")), "hub", "left").select(
-        "group", "key", "n", F.coalesce("label", "key").alias("label"),
-        F.coalesce("_hub_label", "hub").alias("hub_label"))
+    central = members.groupBy("key").agg(F.count(F.lit(1)).alias("n_groups"))
+    placed = _placed(members, linked)
+    for _ in range(STAR_ROUNDS):
+        # Copies may be alike only by way of their original. It is in more groups than any
+        # of them, so it comes first where the smallest text has not connected a group.
+        apart = placed.where("label <> hub_label").join(central, "key")
+        heads = apart.groupBy("group").agg(F.max_by("key", F.struct("n_groups", "key")).alias("a"))
+        stars = placed.join(heads, "group").join(
+            placed.select("group", F.col("key").alias("a"), F.col("label").alias("label_a")), ["group", "a"]).where(
+            "label <> label_a").select("a", F.col("key").alias("b")).distinct()
+        linked = linked.unionByName(_verified(_possible(stars, texts), texts, docs)).checkpoint()
+        placed = _placed(members, linked)
     apart = placed.where("label <> hub_label").select(
         "group", F.col("key").alias("x"), F.col("n").alias("n_x"), F.col("label").alias("label_x"))
     left = apart.join(placed, "group").where(
