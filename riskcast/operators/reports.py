@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskcast.operators.cities import first_line_per_id
 from riskcast.functions import at_risk, mean_of_tenths, rounded_mean_of_tenths, tenths
+from riskcast.functions.scoring import sub_scores
 from riskcast.schemas import SERVING_COLUMNS
 
 
@@ -228,3 +229,22 @@ def approx_cities_at_risk(scored_bronze: DataFrame, rsd: float = 0.01) -> DataFr
     return risky.groupBy("date").agg(
         F.approx_count_distinct("city_id", rsd).alias("approx_cities"),
         F.count(F.lit(1)).alias("n_rows"))
+
+
+def risk_drivers(forecasts: DataFrame) -> DataFrame:
+    """The danger behind each stored row at high or critical risk.
+
+    The sub-scores follow the current rules, whatever model the row was loaded with.
+    ``driver`` names the largest, the first in the order heat, rain, wind, code where
+    several are; it is ``missing`` when one of the first three cannot be told.
+    """
+    scores = sub_scores(F.col("temperature_2m_max"), F.col("precipitation_sum"),
+                        F.col("wind_gusts_10m_max"), F.col("weather_code"))
+    rows = forecasts.where(at_risk(F.col("risk_level"))).select(
+        "id", "city_id", "date", scores["T"].alias("heat"), scores["P"].alias("rain"),
+        scores["W"].alias("wind"), scores["C"].alias("code"))
+    largest = F.greatest("heat", "rain", "wind", "code")
+    driver = F.when(F.col("heat").isNull() | F.col("rain").isNull() | F.col("wind").isNull(), "missing")
+    for name in ("heat", "rain", "wind"):
+        driver = driver.when(F.col(name) == largest, name)
+    return rows.withColumn("driver", driver.otherwise("code"))

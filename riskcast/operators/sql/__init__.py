@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what each query returns.
 
 Each ``<query>.sql`` file is an independent formulation of one query over the
-four tables registered as views under their own names. Shared relations
+tables registered as views under their own names. Shared relations
 (selected cities, kept archive versions, flattened rows, silver, gold, and the
 scoring of a relation) are fragments in ``_<name>.sql`` files; a query lists
 the ones it reads in a first line ``-- uses: a, b`` and ``reference_sql``
@@ -37,6 +37,8 @@ _FRAGMENT_NEEDS = {
     "scored_newest": ["newest_rows"],
     "scored_store": ["store_measures"],
     "store_measures": [],
+    "newest_reports": [],
+    "scored_reports": ["newest_reports"],
     "store_rescored": ["scored_store"],
     "daily_batch": ["gold_rows", "cities_after"],
     "daily_forecasts": ["daily_batch"],
@@ -45,7 +47,7 @@ _FRAGMENT_NEEDS = {
 # Fragments that are the scoring template applied to another relation.
 _SCORED = {"scored_bronze": "bronze_rows", "gold_rows": "silver_rows",
            "scored_all_rows": "all_bronze_rows", "scored_newest": "newest_rows",
-           "scored_store": "store_measures"}
+           "scored_store": "store_measures", "scored_reports": "newest_reports"}
 
 
 def _text(name: str) -> str:
@@ -58,6 +60,7 @@ def _params() -> dict:
         "as_of": defaults.AS_OF.isoformat(),
         "run_ts": defaults.RUN_TS.isoformat(sep=" "),
         "run_ts_replay": defaults.RUN_TS_REPLAY.isoformat(sep=" "),
+        "outlook_from": defaults.OUTLOOK_FROM.isoformat(),
         "run_time": defaults.RUN_TIME_OF_DAY.isoformat(),
         "country": defaults.COUNTRY,
         "min_population": defaults.MIN_POPULATION,

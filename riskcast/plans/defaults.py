@@ -19,3 +19,7 @@ VIEW_CITIES = None
 VIEW_DATE_FROM = dt.date(2026, 2, 1)
 VIEW_DATE_TO = dt.date(2026, 3, 31)
 VIEW_LEVELS = ("Modere", "Eleve", "Critique")
+
+# Localities are rated from this day on; disruption odds learn from what was known before the cutoff.
+OUTLOOK_FROM = dt.date(2026, 3, 1)
+LEARN_UNTIL = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)

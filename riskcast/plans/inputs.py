@@ -1,4 +1,4 @@
-"""The stages every job shares, from a folder holding the four tables."""
+"""The stages every job shares, from a folder holding the tables."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from riskcast.operators import gold as gold_ops
 from riskcast.operators import silver as silver_ops
 from riskcast.operators import snapshots as snap_ops
 from riskcast.plans import defaults
+from riskcast.session import new_work_dir
 from riskcast.sources import tables
 
 
@@ -23,6 +24,14 @@ def classified(spark: SparkSession, folder: str) -> DataFrame:
     return snap_ops.classified_versions(tables.forecast_snapshots(spark, folder))
 
 
+def parsed_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The classified files without their bodies, stored for jobs that read them more than once."""
+    files = classified(spark, folder).drop("body")
+    path = new_work_dir(spark, "parsed-archive")
+    files.write.parquet(path)
+    return spark.read.schema(files.schema).parquet(path)
+
+
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
     return snap_ops.flatten_daily(classified(spark, folder))
 

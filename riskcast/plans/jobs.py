@@ -1,7 +1,7 @@
 """One job per report or table, each a function of ``(spark, folder)``.
 
-``folder`` holds the four tables as Parquet files (``city_catalog``,
-``forecast_snapshots``, ``cities``, ``forecasts``). Jobs return lazy
+``folder`` holds the tables as Parquet files (``city_catalog``, ``forecast_snapshots``,
+``cities``, ``forecasts``, ``forecast_loads``, ``weather_observations``). Jobs return lazy
 DataFrames; run parameters default to those of ``riskcast.plans.defaults``.
 """
 
@@ -13,13 +13,17 @@ from riskcast.operators import cities as city_ops
 from riskcast.operators import clusters as cluster_ops
 from riskcast.operators import dashboard as dash_ops
 from riskcast.operators import gold as gold_ops
+from riskcast.operators import history as history_ops
 from riskcast.operators import layers as layer_ops
+from riskcast.operators import localities as locality_ops
+from riskcast.operators import quality as quality_ops
 from riskcast.operators import reports as report_ops
 from riskcast.operators import rescore as rescore_ops
 from riskcast.operators import revisions as rev_ops
 from riskcast.operators import silver as silver_ops
 from riskcast.operators import snapshots as snap_ops
 from riskcast.operators import store as store_ops
+from riskcast.operators import verification as verify_ops
 from riskcast.operators import zones as zone_ops
 from riskcast.plans import defaults, inputs, pipeline
 from riskcast.plans.pipeline import RunOutputs
@@ -340,7 +344,7 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_fetches(spark: SparkSession, folder: str) -> DataFrame:
     """Selected cities without a usable file on a fetch day."""
-    return rev_ops.missing_fetches(inputs.classified(spark, folder),
+    return rev_ops.missing_fetches(inputs.parsed_archive(spark, folder),
                                    inputs.selected_cities(spark, folder))
 
 
@@ -376,7 +380,7 @@ def rescore_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Row and city counts of each layer of the default run, without writing."""
-    classified = inputs.classified(spark, folder)
+    classified = inputs.parsed_archive(spark, folder)
     selected = inputs.selected_cities(spark, folder)
     silver = silver_ops.build_silver(snap_ops.flatten_daily(classified), selected)
     gold = gold_ops.build_gold(silver, defaults.AS_OF)
@@ -441,7 +445,8 @@ def archive_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Write the latest version of every archive file into a fresh archive
     folder (one file per city and fetch day); returns what was written."""
     root = new_work_dir(spark, "archive")
-    return archive.write_archive(inputs.classified(spark, folder), f"{root}/archive")
+    return archive.write_archive(snap_ops.latest_versions(tables.forecast_snapshots(spark, folder)),
+                                 f"{root}/archive")
 
 
 def risk_heatmap_wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -455,10 +460,60 @@ def risk_heatmap_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Share of the archive's fetch days each selected city has a usable file for."""
-    return rev_ops.fetch_coverage(inputs.classified(spark, folder),
+    return rev_ops.fetch_coverage(inputs.parsed_archive(spark, folder),
                                   inputs.selected_cities(spark, folder))
 
 
 def level_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of risk-level changes between successive snapshots, per level pair."""
     return rev_ops.level_transition_counts(risk_level_changes(spark, folder))
+
+
+# ------------------------------------------------- verification and history
+
+
+def alert_verification(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits, misses and false alarms of forecast alerts per lead time."""
+    return verify_ops.alert_verification(inputs.bronze(spark, folder),
+                                         tables.weather_observations(spark, folder))
+
+
+def disruption_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of each recent forecast day to turn out at risk, learned from earlier ones."""
+    return verify_ops.disruption_probability(
+        inputs.bronze(spark, folder), tables.weather_observations(spark, folder),
+        defaults.LEARN_UNTIL)
+
+
+def forecast_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every load that wrote each stored city-day."""
+    return history_ops.run_history(tables.forecasts(spark, folder),
+                                   tables.forecast_loads(spark, folder))
+
+
+def forecast_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecasts of every city-day as versions with a validity period."""
+    return history_ops.versions(tables.forecast_loads(spark, folder))
+
+
+def locality_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk outlook of every locality of the country, from its nearest stored city."""
+    return locality_ops.locality_risk(tables.city_catalog(spark, folder),
+                                      tables.cities(spark, folder),
+                                      tables.forecasts(spark, folder),
+                                      defaults.COUNTRY, defaults.OUTLOOK_FROM)
+
+
+def response_field_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Variables that go missing, arrive empty, are new or change unit, per fetch day."""
+    return quality_ops.response_field_drift(tables.forecast_snapshots(spark, folder))
+
+
+def risk_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """The danger behind every stored city-day at risk."""
+    return report_ops.risk_drivers(tables.forecasts(spark, folder))
+
+
+def run_quality_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values, incoherent rows and risk levels per fetch day."""
+    return quality_ops.run_quality_log(inputs.bronze(spark, folder))

@@ -77,6 +77,32 @@ _SIMPLE_TYPES = {
 }
 FORECASTS = T.StructType([T.StructField(n, _SIMPLE_TYPES[t]) for n, t in FORECAST_TYPES])
 
+# One row per load that wrote a stored city-day, with the values it wrote.
+FORECAST_LOADS = T.StructType([
+    T.StructField("city_id", T.LongType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("run_date", T.TimestampNTZType()),
+    T.StructField("temperature_2m_max", T.DecimalType(4, 1)),
+    T.StructField("precipitation_sum", T.DecimalType(5, 1)),
+    T.StructField("wind_gusts_10m_max", T.DecimalType(5, 1)),
+    T.StructField("weather_code", T.ShortType()),
+    T.StructField("risk_score", T.DecimalType(4, 1)),
+    T.StructField("risk_level", T.StringType()),
+])
+
+# One row per report of the weather observed in a city on a day.
+WEATHER_OBSERVATIONS = T.StructType([
+    T.StructField("city_id", T.LongType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("reported_at", T.TimestampType()),
+    T.StructField("temperature_2m_max", T.DoubleType()),
+    T.StructField("temperature_2m_min", T.DoubleType()),
+    T.StructField("precipitation_sum", T.DoubleType()),
+    T.StructField("wind_speed_10m_max", T.DoubleType()),
+    T.StructField("wind_gusts_10m_max", T.DoubleType()),
+    T.StructField("weather_code", T.IntegerType()),
+])
+
 # Length limits of the stored label columns.
 LABEL_LIMITS = (
     ("temperature_category", 30),
@@ -119,4 +145,6 @@ SCHEMAS = {
     "forecast_snapshots": FORECAST_SNAPSHOTS,
     "cities": CITIES,
     "forecasts": FORECASTS,
+    "forecast_loads": FORECAST_LOADS,
+    "weather_observations": WEATHER_OBSERVATIONS,
 }

@@ -1,4 +1,4 @@
-"""The four stored tables, read from a folder of Parquet files with declared schemas."""
+"""The stored tables, read from a folder of Parquet files with declared schemas."""
 
 from __future__ import annotations
 
@@ -30,3 +30,11 @@ def cities(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecasts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "forecasts")
+
+
+def forecast_loads(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "forecast_loads")
+
+
+def weather_observations(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "weather_observations")

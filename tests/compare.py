@@ -6,7 +6,8 @@ import datetime as dt
 import decimal
 import math
 
-TABLES = ("city_catalog", "forecast_snapshots", "cities", "forecasts")
+TABLES = ("city_catalog", "forecast_snapshots", "cities", "forecasts", "forecast_loads",
+          "weather_observations")
 
 
 def duckdb_rows(folder: str, sql: str):
