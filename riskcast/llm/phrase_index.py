@@ -216,6 +216,9 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` without the documents in which a passage of ``items`` occurs."""
-    hit = contamination(docs, items, window).where("n_hit > 0").select("doc_id")
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
+    """``docs`` without the documents in which a passage of ``items`` occurs. Each row is judged
+    by its own text, also where ids are missing or repeated."""
+    row = F.xxhash64("doc_id", "text")
+    hit = contamination(docs.select(row.alias("doc_id"), "text"), items, window).where("n_hit > 0").select(
+        F.col("doc_id").alias("_hit")).distinct()
+    return docs.join(hit, row == F.col("_hit"), "left_anti")

@@ -112,6 +112,13 @@ def test_passages_are_found_where_brute_force_finds_them(spark, docs, rows, none
     assert phrase_index.contamination(none, spark.createDataFrame(items, "item_id string, text string")).count() == 0
 
 
+def test_only_rows_that_hold_a_passage_are_removed(spark):
+    rows = [(None, "clean"), (None, "a leaked line here"), (None, None), (1, "leaked line"), (1, "clean too"), (2, "leaked")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = phrase_index.remove_contaminated(docs, spark.createDataFrame([("a", "leaked line")], "item_id string, text string"))
+    assert Counter(map(tuple, left.collect())) == Counter([rows[0], rows[2], rows[4], rows[5]])
+
+
 def test_proximity_matches_hold_all_words_in_any_order(spark, tmp_dir):
     docs = spark.createDataFrame([(1, "x c b a y"), (2, "a x x b x c"), (3, "a b"), (4, "a c")], "doc_id long, text string")
     index = phrase_index.build_index(docs.coalesce(1), tmp_dir + "/index")
