@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riskcast.llm import (fingerprints, language, main_text, packing, phrase_index, sequence_files,
                           shards, similar_texts, token_counts, url_filter)
 from riskcast.llm.tokens import encoder, vocabulary_path
@@ -161,6 +162,18 @@ def test_language_is_told_for_held_out_texts(spark, none):
     assert language.identify(none, nothing).count() == 0
 
 
+def test_garbled_texts_go_and_clean_ones_stay(spark):
+    draw, parts = random.Random(4), {"aa": ["th", "er", "ing", "on"], "bb": ["sch", "ei", "ung", "über"]}
+    clean = [(k, " ".join("".join(draw.choices(parts[lang], k=3)) for _ in range(draw.randint(5, 60))), lang)
+             for k, lang in enumerate(draw.choices(list(parts), k=100))]
+    # Made up for this test: text as a wrong decoding leaves it.
+    garbled = [(200 + k, "".join(draw.choices("ÃÂ¤¶¼Å¸â€™ï¿½ qxz", k=200)), None) for k in range(10)]
+    docs = spark.createDataFrame([*clean, *garbled, (300, "12 ...", "aa"), (301, None, None)], "doc_id long, text string, lang string")
+    kept = lambda docs: {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept(docs) == set(range(100))
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == {*range(100), *range(200, 210)}
+
+
 def test_urls_follow_the_longest_rule_or_the_filter(spark):
     rules = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "bad.com", "/x/")]
     urls = ["https://A.com/x/1", "http://www.BAD.com/x/1?q#f", "http://notbad.com/x/", "http://bad.com/y", "http://bad.com",
