@@ -1,16 +1,19 @@
 """Packing documents into training windows with their lexical neighbours.
 
-The corpus is encoded once and stored. It is then packed shard by shard; a shard
-is a run of stored documents of bounded size with a BM25 index of its own, over
-token ids and with the document frequencies of the whole corpus. A seed document
-opens a window, and the index returns its unused neighbours, best first, which
-fill the window; the one that no longer fits is cut, and its rest opens the next
-window. So every window is full, except that a shard's last ids are cut into
-sequences whose lengths are powers of two, which need no padding either.
+The corpus is encoded once and stored, and dealt into shards of bounded size by
+likeness: each document has a short sketch of its rare terms, a sample's sketches are
+split in two until each part fits a shard, and a document goes where the nearest part
+goes. Each shard has a BM25 index, over token ids and with the document frequencies of
+the whole corpus. A seed document opens a window, and the index returns its unused
+neighbours, best first, which fill the window; the one that no longer fits is cut, and
+its rest opens the next window. So every window is full, except that a shard's last ids
+are cut into sequences whose lengths are powers of two, which need no padding either.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -23,7 +26,10 @@ from riskcast.session import new_work_dir
 
 SHARD_TOKENS = 4_000_000
 SHARD_DOCUMENTS = 8192
-QUERY_TERMS = 32  # a seed is looked up by its heaviest terms
+SKETCH = 128  # numbers that stand for a document's terms
+# Documents whose sketches the driver sees: so many a shard, and at most so many (512 bytes each).
+SAMPLE_PER_SHARD, SAMPLE_AT_MOST = 256, 200_000
+COMMON = 1 / 8  # of a shard's documents: terms in more of them have a row of weights for all
 K1, B = 1.2, 0.75  # the usual BM25 constants
 
 _PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -60,7 +66,7 @@ def document_frequencies(encoded: DataFrame, n_ids: int) -> tuple[np.ndarray, in
         for batch in batches:
             ids, bounds = _as_arrays(batch.column("ids"))
             for start, stop in zip(bounds[:-1], bounds[1:]):
-                totals[np.unique(ids[start:stop])] += 1
+                totals[ids[start:stop]] += 1  # a repeated id counts once
             n += batch.num_rows
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(seen, -1)),
@@ -75,6 +81,106 @@ def document_frequencies(encoded: DataFrame, n_ids: int) -> tuple[np.ndarray, in
     return found, int(n[ids < 0].sum())
 
 
+@lru_cache(maxsize=1)
+def _signs(n_ids: int) -> np.ndarray:
+    return np.random.default_rng(1).integers(0, 2, (n_ids, SKETCH), np.int8).astype(np.float32) * 2 - 1
+
+
+def sketches(ids: np.ndarray, bounds: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """A row of length 1 per document; documents that share rare terms have near rows."""
+    signs, found = _signs(len(idf)), np.zeros((len(bounds) - 1, SKETCH), np.float32)
+    weight = np.sqrt(idf).astype(np.float32)  # in a product of two rows a shared term counts by its idf
+    last = np.zeros(len(idf), np.int64)
+    for k, (start, stop) in enumerate(zip(bounds[:-1], bounds[1:])):
+        own, place = ids[start:stop], np.arange(stop - start)
+        last[own] = place
+        own = own[last[own] == place]  # each id once
+        found[k] = weight[own] @ signs[own]
+    return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
+
+
+def _centres(points: np.ndarray, share: np.ndarray) -> list[np.ndarray]:
+    """The means of parts of ``points`` whose shares sum to 1 at most, like parts side by side."""
+    if share.sum() > 1 and len(points) > 1:
+        a = points[(points @ points.mean(axis=0)).argmin()]
+        b = points[(points @ a).argmin()]
+        for _ in range(8):
+            along = points @ (b - a)
+            # No side gets less than a fifth, so that the number of steps stays small.
+            right = along > np.clip((b @ b - a @ a) / 2, *np.quantile(along, [0.2, 0.8]))
+            if not right.any() or right.all():
+                break
+            a, b = points[~right].mean(axis=0), points[right].mean(axis=0)
+        else:
+            return _centres(points[~right], share[~right]) + _centres(points[right], share[right])
+    return [points.mean(axis=0)]
+
+
+class Grouping:
+    """Which shard a document belongs to, by its sketch."""
+
+    def __init__(self, points: np.ndarray, share: np.ndarray):
+        """``share``: the part of a shard that each sampled document stands for."""
+        self.centres = np.stack(_centres(points, share))
+        sizes = np.bincount(self.nearest(points), share, len(self.centres))
+        self.first, self.n = np.zeros(len(sizes), np.int64), np.ceil(np.maximum(sizes, 1e-9)).astype(np.int64)
+        shard, room = -1, 0.0
+        for k, size in enumerate(sizes):
+            if size > room:  # else it joins the part before it
+                shard, room = shard + 1, self.n[k]
+            self.first[k] = shard
+            room = room - size if self.n[k] == 1 else 0.0
+            shard += self.n[k] - 1
+
+    def nearest(self, points: np.ndarray) -> np.ndarray:
+        return (points @ self.centres.T - (self.centres ** 2).sum(axis=1) / 2).argmax(axis=1)
+
+    def shards(self, points: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Parts that no split makes smaller, as those of copies, are dealt out by row number."""
+        part = self.nearest(points)
+        return self.first[part] + rows % self.n[part]
+
+
+def _shares(sizes: np.ndarray) -> np.ndarray:
+    """The part of a shard that documents of these sizes take; a quarter is left for errors of the sample."""
+    return np.maximum(sizes / SHARD_TOKENS, 1 / SHARD_DOCUMENTS) / 0.75
+
+
+def group_by_likeness(encoded: DataFrame, idf: np.ndarray, n_docs: int) -> DataFrame:
+    """Add ``shard`` and ``row``, a number of its own for each row, to ``encoded`` (doc_id, ids)."""
+    shared = encoded.sparkSession.sparkContext.broadcast(idf)  # one number per vocabulary id
+    tokens = encoded.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
+    n_shards = max(tokens / 4 / SHARD_TOKENS, n_docs / SHARD_DOCUMENTS)
+    grouping = None
+    if n_shards > 1:
+        def sketch(batches):
+            for batch in slices(batches, "ids"):
+                ids, bounds = _as_arrays(batch.column("ids"))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x.tobytes() for x in sketches(ids, bounds, shared.value)], pa.binary()),
+                     pa.array(np.diff(bounds))], names=["sketch", "size"])
+
+        drawn = min(1.0, min(SAMPLE_PER_SHARD * (n_shards + 8), SAMPLE_AT_MOST) / n_docs)
+        sample = encoded.select("ids").sample(drawn, 1).mapInArrow(sketch, "sketch binary, size long").toArrow()
+        if sample.num_rows:
+            points = np.frombuffer(b"".join(sample.column("sketch").to_pylist()), np.float32).reshape(-1, SKETCH)
+            grouping = Grouping(points, _shares(sample.column("size").to_numpy()) * n_docs / len(points))
+    groups = encoded.sparkSession.sparkContext.broadcast(grouping)
+
+    def deal(batches):
+        row = TaskContext.get().partitionId() << 33
+        for batch in slices(batches, "ids"):
+            rows = row + np.arange(batch.num_rows)
+            row += batch.num_rows
+            shard = np.zeros(batch.num_rows, np.int64)
+            if groups.value:
+                shard = groups.value.shards(sketches(*_as_arrays(batch.column("ids")), shared.value), rows)
+            yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(rows), batch.column("doc_id"),
+                                              batch.column("ids")], names=["shard", "row", "doc_id", "ids"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(deal, "shard long, row long, doc_id long, ids binary")
+
+
 class Bm25Index:
     """Which documents of a shard hold which ids, with each pair's BM25 weight."""
 
@@ -91,17 +197,24 @@ class Bm25Index:
         self.list_at = np.flatnonzero(np.diff(term, prepend=-1))
         self.list_size = np.diff(self.list_at, append=len(term))
         self.list_of = np.repeat(np.arange(len(self.list_at)), self.list_size)
+        common = np.flatnonzero(self.list_size > COMMON * self.n)
+        self.row_of = np.full(len(self.list_at), -1)
+        self.row_of[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), self.n), np.float32)
+        hits = ranges(self.list_at[common], self.list_size[common])
+        self.common[self.row_of[self.list_of[hits]], self.doc[hits]] = self.weight[hits]
         self.by_doc = np.argsort(self.doc, kind="stable")
         self.doc_at = np.searchsorted(self.doc[self.by_doc], np.arange(self.n + 1))
 
     def scores(self, seed: int) -> np.ndarray:
-        """BM25 score of every document for the heaviest terms of document ``seed``."""
-        own = self.by_doc[self.doc_at[seed]:self.doc_at[seed + 1]]
-        if len(own) > QUERY_TERMS:
-            own = own[np.argpartition(-self.weight[own], QUERY_TERMS)[:QUERY_TERMS]]
-        lists = self.list_of[own]
+        """BM25 score of every document for all terms of document ``seed``."""
+        lists = self.list_of[self.by_doc[self.doc_at[seed]:self.doc_at[seed + 1]]]
+        row = self.row_of[lists]
+        held = np.zeros(len(self.common), np.float32)
+        held[row[row >= 0]] = 1
+        lists = lists[row < 0]
         hits = ranges(self.list_at[lists], self.list_size[lists])
-        return np.bincount(self.doc[hits], self.weight[hits], minlength=self.n)
+        return np.bincount(self.doc[hits], self.weight[hits], minlength=self.n) + held @ self.common
 
 
 def fill_windows(sizes: np.ndarray, neighbours, length: int) -> np.ndarray:
@@ -148,44 +261,45 @@ def fill_windows(sizes: np.ndarray, neighbours, length: int) -> np.ndarray:
     return np.array(pieces, dtype=np.int64).reshape(-1, 5)
 
 
-def _shards(batches):
-    """Runs of rows with at most SHARD_TOKENS ids (or a single longer document)."""
-    rows, size, n = [], 0, 0
-    for batch in slices(batches, "ids", SHARD_TOKENS):
-        more = batch.column("ids").nbytes // 4
-        if rows and (size + more > SHARD_TOKENS or n + batch.num_rows > SHARD_DOCUMENTS):
-            yield pa.Table.from_batches(rows).combine_chunks()
-            rows, size, n = [], 0, 0
-        rows, size, n = [*rows, batch], size + more, n + batch.num_rows
-    if rows:
-        yield pa.Table.from_batches(rows).combine_chunks()
+def _bounded(sizes: np.ndarray):
+    """Runs (first, past-last) of documents of these sizes that fit a shard each (or a single larger
+    document): one run, unless the sample has misjudged a shard."""
+    start, ends = 0, np.cumsum(sizes)
+    while start < len(sizes):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + SHARD_TOKENS, "right")))
+        stop = min(stop, start + SHARD_DOCUMENTS)
+        yield start, stop
+        start = stop
 
 
-def pack_encoded(encoded: DataFrame, idf: np.ndarray, length: int = 2048) -> DataFrame:
-    """Pieces of the documents of ``encoded`` (doc_id, ids) in their windows."""
-    shared = encoded.sparkSession.sparkContext.broadcast(idf)  # one number per vocabulary id
+def pack_encoded(grouped: DataFrame, idf: np.ndarray, length: int = 2048) -> DataFrame:
+    """Pieces of the documents of ``grouped`` (shard, row, doc_id, ids) in their windows."""
+    shared = grouped.sparkSession.sparkContext.broadcast(idf)  # one number per vocabulary id
 
-    def pack(batches):
+    def pack(shard: pa.Table) -> pa.Table:
         schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                             ("ids", pa.binary()), ("doc_tokens", pa.int64()),
                             ("sequence_id", pa.int64()), ("offset", pa.int64())])
-        sequence = TaskContext.get().partitionId() << 33
-        for shard in _shards(batches):
-            column = shard.column("ids")
-            ids, bounds = _as_arrays(column.chunk(0))
-            sizes = np.diff(bounds)
+        sequence, found = shard.column("shard")[0].as_py() << 33, []
+        shard = shard.select(["row", "doc_id", "ids"]).sort_by("row").combine_chunks()
+        all_ids, all_bounds = _as_arrays(shard.column("ids").chunk(0))
+        for first, last in _bounded(np.diff(all_bounds)):
+            bounds = all_bounds[first:last + 1] - all_bounds[first]
+            ids, sizes = all_ids[all_bounds[first]:all_bounds[last]], np.diff(bounds)
             index = Bm25Index(ids, bounds, shared.value)
             doc, start, n, own, offset = fill_windows(sizes, index.scores, length).T
             for k in range(0, len(doc), 2048):
                 part = slice(k, k + 2048)
                 values, lengths = gather_pieces(ids, bounds[doc[part]] + start[part], n[part])
-                yield of_schema(schema, [
-                    shard.column("doc_id").chunk(0).take(pa.array(doc[part])), start[part], n[part],
+                found.append(of_schema(schema, [
+                    shard.column("doc_id").chunk(0).take(pa.array(first + doc[part])), start[part], n[part],
                     binary_runs(values, lengths), sizes[doc[part]], sequence + own[part],
-                    offset[part]])
+                    offset[part]]))
             sequence += int(own.max(initial=-1)) + 1
+        return pa.Table.from_batches(found, schema)
 
-    return encoded.select("doc_id", "ids").mapInArrow(pack, _PIECES)
+    return grouped.groupBy("shard").applyInArrow(pack, _PIECES)
 
 
 def gather_pieces(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
@@ -208,4 +322,4 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1,
     encoded = spark.read.schema("doc_id long, ids binary").parquet(stored)
     found, n_docs = document_frequencies(encoded, max(encoder(vocabulary).size, end_id + 1))
     idf = np.log1p((n_docs - found + 0.5) / (found + 0.5)).astype(np.float64)
-    return pack_encoded(encoded, idf, length)
+    return pack_encoded(group_by_likeness(encoded, idf, n_docs), idf, length)

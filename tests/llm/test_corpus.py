@@ -88,6 +88,30 @@ def test_packing_uses_every_id_once_in_full_windows(docs, rows, none):
     assert packing.pack_documents(none, vocabulary_path()).count() == 0
 
 
+def test_neighbours_are_packed_together_wherever_they_are_stored(spark):
+    draw, texts = random.Random(6), []
+    for _ in range(30):
+        own = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)]
+        texts.append([" ".join(draw.choices(own, k=40)) for _ in range(2)])
+    rows = [(100 * half + k, pair[half]) for half in (0, 1) for k, pair in enumerate(texts)]
+    apart = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(2, "doc_id")
+    windows = {}
+    for p in packing.pack_documents(apart, vocabulary_path(), length=64).collect():
+        windows.setdefault(p.doc_id, set()).add(p.sequence_id)
+    assert sum(bool(windows[k] & windows[100 + k]) for k in range(30)) > 26
+
+
+def test_shards_hold_like_documents_and_copies_fill_several():
+    draw = np.random.default_rng(7)
+    topic = np.arange(600) % 3
+    points = np.eye(3, packing.SKETCH, dtype=np.float32)[topic] + 0.01 * draw.standard_normal((600, packing.SKETCH), np.float32)
+    shard = packing.Grouping(points, np.full(600, 0.9 / 200)).shards(points, np.arange(600))
+    assert len(set(zip(topic, shard))) == len(set(shard)) == 3
+    copies = np.ones((600, packing.SKETCH), np.float32)
+    shard = packing.Grouping(copies, np.full(600, 4 / 601)).shards(copies, np.arange(600))
+    assert sorted(Counter(shard).values()) == [150] * 4
+
+
 def _words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
 
