@@ -1,10 +1,11 @@
 """The main text of web pages, found by consensus among the pages of a host.
 
-Each page's containers are scored by the running text in them. The best container's
-path - tags and first classes from the root on, with digits generalised - is the
+Each page's containers are scored by the running text in them. The best one is often only
+the longest part of an article, so it is widened to what holds headline, introduction and
+other sections too. The widened container's path - tags and first classes from the root on, with digits generalised - is the
 page's vote, weighted by its score, and the path with the most votes wins the host.
 All pages are then extracted anew from the containers on their host's winning path;
-a page that has none keeps its own best container.
+a page that has none keeps its own main container.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts, styles
 and reader comments are left out wherever they stand, as told by tag, role or class.
@@ -45,6 +46,7 @@ _CLASS_LEFT_OUT = re.compile(
     r"|(?!has-|with-|no-).*[-_](?:ads?|advert|banner|comments?|cookies?|footer|menu|nav|notice|sidebar)", re.I)
 _CLOSED_BY_ITSELF = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
                      "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
+RUNNING_FROM = 80  # characters outside links; shorter blocks are captions, dates or labels
 
 
 @dataclass
@@ -78,10 +80,11 @@ def _open(tag: str, attributes: str, parent: Element) -> Element:
                    bonus=1.5 if tag in ("article", "main") else 1.0)
 
 
-def parse(page: str) -> tuple[list[str], list[Element]]:
-    """The page's text blocks in order, and its elements that can hold the main text, each
-    with the range of its blocks."""
+def parse(page: str) -> tuple[list[str], list[Element], list[bool]]:
+    """The page's text blocks in order, its elements that can hold the main text, each with
+    the range of its blocks, and which blocks are headings or running text."""
     blocks: list[str] = []
+    running: list[bool] = []
     root = Element("", "")
     stack, containers, text = [root], [root], []
     root.blocks = [0]
@@ -94,6 +97,7 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
             if block:
                 blocks.append(block)
                 worth = len(block) * (1 - links[1] / max(links[0], 1))
+                running.append(worth >= RUNNING_FROM or any(x.tag in HEADINGS for x in stack))
                 near = [x for x in reversed(stack) if x.tag in CONTAINERS or not x.tag][:2]
                 for element, part in zip(near, (1.0, 0.5)):
                     element.score += worth * part * element.bonus
@@ -147,19 +151,43 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
             containers.append(element)
     heard(page[at:])
     close(0)
-    return blocks, containers
+    return blocks, containers, running
 
 
-def best_container(containers: list[Element]) -> Element:
-    return max(containers, key=lambda x: x.score)  # the first of equals
+def main_container(blocks: list[str], containers: list[Element], running: list[bool]) -> tuple[Element, float]:
+    """The container that holds the whole main text, and the score of its best part.
+
+    That is the article, or else the main element, around the best container. Without
+    either, it is the widest element below the body that adds mostly headings and
+    running text at each step.
+    """
+    best = max(containers, key=lambda x: x.score)  # the first of equals
+    around = [best]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    for tag in ("article", "main"):
+        for element in around:
+            if element.tag == tag:
+                return element, best.score
+    chosen = best
+    for element in around[1:]:
+        if element.tag in ("", "html", "body"):
+            break
+        first, last = chosen.blocks
+        added = [*range(element.blocks[0], first), *range(last, element.blocks[1])]
+        if element.tag in CONTAINERS and added:
+            if 2 * sum(len(blocks[k]) for k in added if running[k]) <= sum(len(blocks[k]) for k in added):
+                break
+            chosen = element
+    return chosen, best.score
 
 
 def text_at(page: str, path: str | None) -> str:
-    """The text in the page's containers on ``path``, or in its best one if it has none."""
-    blocks, containers = parse(page)
+    """The text in the page's containers on ``path``, or in its own main one if it has none."""
+    blocks, containers, running = parse(page)
     chosen = [x for x in containers if x.path == path and x.blocks[0] < x.blocks[1]]
     found, done = [], 0
-    for element in chosen or [best_container(containers)]:
+    for element in chosen or [main_container(blocks, containers, running)[0]]:
         found += blocks[max(done, element.blocks[0]):element.blocks[1]]
         done = max(done, element.blocks[1])
     return "\n".join(found)
@@ -169,10 +197,10 @@ def host_paths(pages: DataFrame) -> DataFrame:
     """(host, path): the path that holds the main text on most of a host's pages (url, html)."""
     def vote(batches):
         for batch in slices(batches, "html"):
-            best = [best_container(parse(x or "")[1]) for x in batch.column("html").to_pylist()]
+            best = [main_container(*parse(x or "")) for x in batch.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("host"), pa.array([x.path for x in best], pa.string()),
-                 pa.array([x.score for x in best], pa.float64())], names=["host", "path", "score"])
+                [batch.column("host"), pa.array([x.path for x, _ in best], pa.string()),
+                 pa.array([score for _, score in best], pa.float64())], names=["host", "path", "score"])
 
     votes = pages.select(host_and_path(F.col("url"))[0].alias("host"), "html").mapInArrow(
         vote, "host string, path string, score double")

@@ -221,6 +221,18 @@ def test_main_text_follows_the_hosts_other_pages(spark):
     assert (found[5], found[6], found[7]) == ("", "", "a b\nc")
 
 
+@pytest.mark.parametrize("page, want", [
+    ("<article><h1>T</h1><div class=body><p>{0}</div></article>", "T|{0}"),
+    ("<main><div class=intro><p>{1}</div><section class=a><p>{0}</section><section class=b><p>{1}</section></main>", "{1}|{0}|{1}"),
+    ("<div class=post><h1>T</h1><div class=lead><p>{1}</div><div class=body><p>{0}</div></div><div class=box><p>{1}</div>", "T|{1}|{0}"),
+    ("<div class=page><div class=body><p>{0}</div><ul><li><a href=x>another page</a><li><a href=y>one more</a></ul></div>", "{0}"),
+])
+def test_main_text_holds_all_parts_of_an_article(page, want):
+    long, short = ("many words of running text " * 40).strip(), ("a few words of an introduction " * 4).strip()
+    page = f"<body><nav>menu</nav>{page.format(long, short)}<footer>end</footer></body>"
+    assert main_text.text_at(page, None) == want.format(long, short).replace("|", "\n")
+
+
 def test_fingerprints_tell_edits_from_other_texts(docs, rows, none):
     unique = docs.where("doc_id IS NOT NULL AND (text IS NULL OR text <> 'a repeated id')")
     found = {r.doc_id: r for r in fingerprints.compare_with_edits(unique).collect()}
