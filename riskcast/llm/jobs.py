@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskcast.llm import (fingerprints, language, main_text, packing, phrase_index,
+from riskcast.llm import (fingerprints, katz, language, main_text, packing, phrase_index,
                           sequence_files, shards, similar_texts, token_counts, url_filter)
 from riskcast.llm.tokens import vocabulary_path
 from riskcast.session import new_work_dir
@@ -96,3 +96,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     found = main_text.extract(_table(spark, folder, "pages", "page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a bigram model of nine tenths of them, chosen by id."""
+    docs = _table(spark, folder, "documents", "doc_id", "text")
+    learned = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0
+    return katz.score_texts(docs.withColumn("learned", learned)).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
