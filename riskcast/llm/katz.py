@@ -175,49 +175,46 @@ def _count(n_learned: int, shares: np.ndarray, unknown: float, heavy: dict[int,
         return np.where(n > 0, n * share / max(n_learned, 1), unknown)
 
     def count(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
-        words, n_before = read("words", np.uint64), read("n_before", np.uint32)
-        word = np.concatenate([np.repeat(w, n) for w, n in zip(words, n_before)])
-        before = np.concatenate([_from_planes(x) for x in table.column("before").to_pylist()])
-        n_tokens = np.concatenate(read("n_tokens", np.uint32))
-        codes = read("text", np.uint16)
-        row = np.repeat(np.arange(len(codes)), [len(x) for x in codes])
-        code = np.concatenate(codes)
-        text, learned = row * TEXTS_PER_BLOCK + (code & 0x7FFF), code >> 15
-
-        entry = np.repeat(np.arange(len(word)), n_tokens)
-        own = np.bincount(entry, learned, len(word))
+        read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table.column(name)]
+        word = np.concatenate([np.repeat(w, n) for w, n in zip(read("words", np.uint64), read("n_before", np.uint32))])
+        before = np.concatenate([_from_planes(x.as_buffer()) for x in table.column("before")])
+        n_tokens, codes = read("n_tokens", np.uint32), read("text", np.uint16)
+        ends = np.cumsum([0, *map(len, n_tokens)])
+        own = np.zeros(len(word))
+        for a, b, n, code in zip(ends[:-1], ends[1:], n_tokens, codes):
+            own[a:b] = np.bincount(np.repeat(np.arange(b - a), n), code >> 15, b - a)
         of_word, first = _groups(word)
         n_word = np.bincount(of_word, own, len(first))
         for k in np.flatnonzero(np.isin(word[first], np.array(list(heavy), np.uint64))):
             n_word[k] = heavy[int(word[first[k]])]  # its other bigrams are in other buckets
+        n_word = n_word[of_word]
         of_pair, pairs = _groups(before, word)
         n_pair = np.bincount(of_pair, own, len(pairs))
-
-        # Texts: sums over the tokens of each.
-        present = np.zeros(len(codes) * TEXTS_PER_BLOCK + 1, bool)
-        present[text] = True
-        found = np.flatnonzero(present)
-        text = (np.cumsum(present) - 1)[text]
-        n_token, n_follow = n_word[of_word][entry], n_pair[of_pair][entry]
-        partial = np.zeros(len(found), _PARTIAL)
-        total = lambda values: np.bincount(text, values, len(found))
-        partial["text"], partial["known"] = found % TEXTS_PER_BLOCK, total(n_token > 0)
-        partial["base"] = total(np.log10(n_token + 0.1))
-        partial["score"] = total(np.log10(np.where(n_follow > 0, n_follow, probability(n_token)))
-                                 - np.log10(np.maximum(n_token, 1)))
-        for r in _RANKS:
-            partial["n"][:, r - 1] = total(n_follow == r if r <= DISCOUNTED else n_follow > DISCOUNTED)
-        ends = np.searchsorted(found, np.arange(len(codes) + 1) * TEXTS_PER_BLOCK)
-        blocks = table.column("block").to_numpy()
-        by_text = pa.table({"block": blocks, "texts": table.column("texts"), "partial": pa.array(
-            [partial[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())})
-
-        # Bigrams that no training text has.
-        new = np.flatnonzero(n_follow == 0)
-        missed = pa.table({"block": blocks[found[text[new]] // TEXTS_PER_BLOCK],
-                           "text": (found[text[new]] % TEXTS_PER_BLOCK).astype(np.int32),
-                           "before": before[entry[new]].view(np.int64)})
+        n_follow = n_pair[of_pair]
+        del of_word, of_pair, own
+
+        partials, missed = [], []  # sums per text, and bigrams that no training text has
+        for block, a, b, n, code in zip(table.column("block").to_pylist(), ends[:-1], ends[1:], n_tokens, codes):
+            entry, text = np.repeat(np.arange(a, b), n), code & 0x7FFF
+            present = np.zeros(TEXTS_PER_BLOCK, bool)
+            present[text] = True
+            found = np.flatnonzero(present)
+            place = (np.cumsum(present) - 1)[text]
+            token, follow = n_word[entry], n_follow[entry]
+            total = lambda values: np.bincount(place, values, len(found))
+            partial = np.zeros(len(found), _PARTIAL)
+            partial["text"], partial["known"] = found, total(token > 0)
+            partial["base"] = total(np.log10(token + 0.1))
+            partial["score"] = total(np.log10(np.where(follow > 0, follow, probability(token)))
+                                     - np.log10(np.maximum(token, 1)))
+            for r in _RANKS:
+                partial["n"][:, r - 1] = total(follow == r if r <= DISCOUNTED else follow > DISCOUNTED)
+            partials.append(partial.tobytes())
+            new = np.flatnonzero(follow == 0)
+            missed.append(pa.table({"block": np.full(len(new), block), "text": text[new].astype(np.int32),
+                                    "before": before[entry[new]].view(np.int64)}))
+        by_text = pa.table({"block": table.column("block"), "texts": table.column("texts"),
+                            "partial": pa.array(partials, pa.binary())})
 
         # Contexts: how many words followed how often, and the mass that these have without context.
         seen = pairs[n_pair > 0]
@@ -226,9 +223,10 @@ def _count(n_learned: int, shares: np.ndarray, unknown: float, heavy: dict[int,
         contexts = pa.table({
             "before": before[seen[context]].view(np.int64), **{f"n{r}": total(n == r).astype(np.int32) for r in _RANKS},
             "more": total(np.where(n > DISCOUNTED + 1, n, 0)).astype(np.int64),
-            "mass": total(probability(n_word[of_word[seen]])).astype(float)})
+            "mass": total(probability(n_word[seen])).astype(float)})
         names = [x.split()[0] for x in _COUNTED.split(", ")]
-        whole = pa.concat_tables([by_text, missed, contexts], promote_options="default")
+        whole = pa.concat_tables([by_text, *missed, contexts], promote_options="default")
+        pa.default_memory_pool().release_unused()
         return whole.select(names)
 
     return count
