@@ -107,8 +107,13 @@ def risk_heatmap_wide(cells: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
 
 def heatmap_row_order(cells: DataFrame) -> DataFrame:
     """Rank of each heatmap row by the mean of its filled cells, highest first
-    (ties by name), numbered by a distributed sort rather than one global window."""
-    rows = cells.groupBy("city_ascii").agg(F.avg("cell").alias("row_mean"))
-    ranked = global_row_number(rows, [F.desc_nulls_last("row_mean"), F.asc("city_ascii")],
-                               "row_rank")
-    return ranked.withColumn("row_rank", F.col("row_rank").cast("int"))
+    (ties by name), numbered by a distributed sort rather than one global window.
+
+    Sums of doubles depend on the order of the rows in their last digits, so equal means are told by
+    decimal sums, rounded to less than two different means can lie apart."""
+    rows = cells.groupBy("city_ascii").agg(
+        F.avg("cell").alias("row_mean"), F.sum(F.col("cell").cast("decimal(28,16)")).alias("_sum"),
+        F.count("cell").alias("_n"))
+    rows = rows.withColumn("_mean", F.when(F.col("_n") > 0, F.round(F.col("_sum") / F.col("_n"), 12)))
+    ranked = global_row_number(rows, [F.desc_nulls_last("_mean"), F.asc("city_ascii")], "row_rank")
+    return ranked.select("city_ascii", "row_mean", F.col("row_rank").cast("int").alias("row_rank"))

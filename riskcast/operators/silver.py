@@ -28,9 +28,10 @@ CITY_ATTRIBUTES = ("city_ascii", "lat", "lng", "country", "admin_name", "populat
 
 
 def newest_per_city_day(bronze: DataFrame) -> DataFrame:
-    """Keep the row of the newest ``snapshot_date`` per ``(city_id, date)``."""
+    """Keep the row of the newest ``snapshot_date`` per ``(city_id, date)``; of a date that its file
+    lists more than once, the last entry."""
     newest = bronze.groupBy("city_id", "date").agg(
-        F.max(F.struct("snapshot_date", "fetched_at", *MEASURES)).alias("n"))
+        F.max(F.struct("snapshot_date", "fetched_at", "day_index", *MEASURES)).alias("n"))
     return newest.select(
         "city_id", "date", *[F.col(f"n.{c}").alias(c) for c in MEASURES],
         F.col("n.snapshot_date").alias("snapshot_date"),

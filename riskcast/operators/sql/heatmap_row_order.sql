@@ -6,5 +6,5 @@ WITH cells AS (
   FROM selection_rows GROUP BY city_ascii, date
 )
 SELECT city_ascii, avg(cell) AS row_mean,
-       CAST(row_number() OVER (ORDER BY avg(cell) DESC NULLS LAST, city_ascii) AS INTEGER) AS row_rank
+       CAST(row_number() OVER (ORDER BY round(avg(cell), 12) DESC NULLS LAST, city_ascii) AS INTEGER) AS row_rank
 FROM cells GROUP BY city_ascii

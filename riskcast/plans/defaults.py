@@ -23,3 +23,6 @@ VIEW_LEVELS = ("Modere", "Eleve", "Critique")
 # Localities are rated from this day on; disruption odds learn from what was known before the cutoff.
 OUTLOOK_FROM = dt.date(2026, 3, 1)
 LEARN_UNTIL = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+
+# Days of the incremental daily runs; one day is left out, as when a run fails to start.
+INCREMENTAL_DAYS = (dt.date(2026, 5, 1), dt.date(2026, 5, 2), dt.date(2026, 5, 4))

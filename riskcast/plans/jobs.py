@@ -7,7 +7,10 @@ DataFrames; run parameters default to those of ``riskcast.plans.defaults``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskcast.operators import cities as city_ops
 from riskcast.operators import clusters as cluster_ops
@@ -29,6 +32,7 @@ from riskcast.plans import defaults, inputs, pipeline
 from riskcast.plans.pipeline import RunOutputs
 from riskcast.session import new_work_dir
 from riskcast.sources import archive, tables
+from riskcast.sources.parsed_archive import ParsedArchive
 from riskcast.sources.store_files import ForecastStore
 
 # ----------------------------------------------------------------- cities
@@ -134,12 +138,12 @@ def upsert_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    """The forecasts table after merging the run's gold rows (quarantine mode)."""
-    cities_after = upsert_cities(spark, folder)
-    merged, _ = store_ops.upsert_forecasts(
-        tables.forecasts(spark, folder), inputs.gold(spark, folder, defaults.AS_OF),
-        cities_after, defaults.RUN_TS)
-    return merged
+    """Merge the run's gold rows into a copy of the stored forecasts, writing only the dates they touch
+    and setting orphans aside; returns the table."""
+    store, outputs = _fresh_store(spark, folder, "upsert-forecasts")
+    store.replace_cities(upsert_cities(spark, folder))
+    pipeline.load_forecasts(store, inputs.gold(spark, folder, defaults.AS_OF), outputs, defaults.RUN_TS)
+    return store.forecasts()
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
@@ -517,3 +521,42 @@ def risk_drivers(spark: SparkSession, folder: str) -> DataFrame:
 def run_quality_log(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values, incoherent rows and risk levels per fetch day."""
     return quality_ops.run_quality_log(inputs.bronze(spark, folder))
+
+
+def incremental_daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily job at noon of several days, each run parsing only the archive files that have arrived
+    since the one before; returns the forecasts table after the last."""
+    store, outputs = _fresh_store(spark, folder, "incremental-run")
+    parsed = ParsedArchive(spark, f"{store.root}/parsed_archive")
+    for day in defaults.INCREMENTAL_DAYS:
+        noon = dt.datetime.combine(day, dt.time(12))
+        arrived = tables.forecast_snapshots(spark, folder).where(
+            F.col("fetched_at") < F.lit(noon.replace(tzinfo=dt.timezone.utc)))
+        pipeline.run_daily(spark, tables.city_catalog(spark, folder), arrived, store,
+                           RunOutputs(f"{outputs.root}/{day}"), day, noon, parsed=parsed)
+    return store.forecasts()
+
+
+def read_during_load(spark: SparkSession, folder: str) -> DataFrame:
+    """What readers of the stored tables see before, during and after a daily run, and with tables that they
+    had opened before it: one row of counts per moment."""
+    store, outputs = _fresh_store(spark, folder, "read-during-load")
+    run_ts = dt.datetime.combine(defaults.OUTLOOK_FROM, dt.time(12))
+
+    def seen(cities: DataFrame, forecasts: DataFrame) -> tuple:
+        totals = cities.agg(F.count(F.lit(1)), F.coalesce(F.sum("population"), F.lit(0))).first()
+        loaded = F.count_if(F.col("run_date") == F.lit(run_ts).cast("timestamp_ntz"))
+        return (*totals, *forecasts.agg(F.count(F.lit(1)), loaded).first())
+
+    opened = store.cities(), store.forecasts()
+    moments = {"before": seen(store.cities(), store.forecasts())}
+
+    def read_once(step: str) -> None:
+        if step == "forecasts:0":
+            moments["during"] = seen(store.cities(), store.forecasts())
+
+    pipeline.run_daily(spark, tables.city_catalog(spark, folder), tables.forecast_snapshots(spark, folder), store,
+                       outputs, defaults.OUTLOOK_FROM, run_ts, dates_per_commit=7, after_step=read_once)
+    moments |= {"across": seen(*opened), "after": seen(store.cities(), store.forecasts())}
+    return spark.createDataFrame([(k, *v) for k, v in moments.items()], "moment string, n_cities long, "
+                                 "population long, n_forecasts long, n_loaded long")

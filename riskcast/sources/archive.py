@@ -16,16 +16,30 @@ from pyspark.sql import functions as F
 from riskcast.operators.snapshots import archive_listing
 
 
+def file_system(uri: str):
+    """Arrow's file system for ``uri`` and the path in it; Hadoop's names for S3 are understood."""
+    import pyarrow.fs as pafs
+
+    scheme, sep, rest = uri.partition("://")
+    return pafs.FileSystem.from_uri(f"s3://{rest}" if sep and scheme in ("s3a", "s3n") else uri)
+
+
+def put_file(fs, folder: str, name: str, data: bytes) -> None:
+    """Write a file under a hidden temporary name, then rename it over any earlier one: a retried task
+    writes the same bytes again, and a reader never sees half a file."""
+    import uuid
+
+    temporary = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+    with fs.open_output_stream(temporary) as out:
+        out.write(data)
+    fs.move(temporary, f"{folder}/{name}")
+
+
 def _archive_writer(root: str):
     """The function each task runs: write its files, then report what it wrote."""
 
     def write(batches):
-        import uuid
-
-        import pandas as pd
-        import pyarrow.fs as pafs
-
-        fs, base = pafs.FileSystem.from_uri(root)
+        fs, base = file_system(root)
         made = set()
         for pdf in batches:
             sizes = []
@@ -35,15 +49,9 @@ def _archive_writer(root: str):
                     fs.create_dir(folder, recursive=True)
                     made.add(folder)
                 data = body.encode("utf-8")
-                # Written under a hidden temporary name, then renamed over any
-                # earlier file of the same name: a retried task rewrites the
-                # same bytes, and a reader never sees half a file.
-                tmp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
-                with fs.open_output_stream(tmp) as out:
-                    out.write(data)
-                fs.move(tmp, f"{folder}/{name}")
+                put_file(fs, folder, name, data)
                 sizes.append(len(data))
-            yield pd.DataFrame({"file_name": pdf["file_name"], "n_written": sizes})
+            yield pdf[["file_name"]].assign(n_written=sizes)
 
     return write
 

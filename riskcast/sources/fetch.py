@@ -1,14 +1,15 @@
 """Fetching daily forecasts for the selected cities from a web service, as a Spark job.
 
-Cities are spread over a few partitions and each partition calls the service
-for its cities in turn with ``mapInPandas``. Per city: HTTP 200 returns the
-response text; a timeout or connection error is retried (3 attempts, waiting
-2 s then 4 s); HTTP 429 means the quota is spent, so the partition stops
-calling and marks its remaining cities; any other error skips the city. After
-each city the partition pauses, scaled by the partition count so the whole job
-keeps the service's request rate. Results are written once and read back, so a
-downstream retry never calls the service again; successes are archived and a
-spent quota is raised on the driver only after they are stored.
+Cities are spread over a few partitions, and each calls the service for its cities in turn.
+A valid response is written to the archive at once. A timeout or connection error is tried
+again (3 attempts, waiting 2 s, then 4 s, while other cities go on); any other error, or a
+response that is not JSON, skips the city. After each call the partition pauses, scaled by the
+partition count so that the whole job keeps the service's request rate.
+
+HTTP 429 means that the quota is spent. The task that meets it leaves a stop mark in the shared
+work folder, which every task looks for before each call. A ledger keeps the finished cities, so
+the next run takes the others. Each finished city also leaves a mark of its own, by which a task
+that Spark repeats calls the service for none of them again.
 """
 
 from __future__ import annotations
@@ -19,11 +20,17 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
+from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from riskcast.sources.archive import file_system, put_file
+from riskcast.sources.versioned import VersionedTable
 
 FORECAST_URL = "https://api.open-meteo.com/v1/forecast"
 # Daily variables requested for each city, in request order.
@@ -33,13 +40,12 @@ DAILY_VARIABLES = (
     "weather_code",
 )
 
-OK, HTTP_ERROR, FAILED, QUOTA, NOT_FETCHED = "ok", "http_error", "failed", "quota", "not_fetched"
-RESULT_SCHEMA = ("city_id long, snapshot_date date, fetched_at timestamp, status string, "
-                 "http_status int, attempts int, body string")
+WRITTEN, SKIPPED, OPEN = "written", "skipped", "open"
+OUTCOMES = "city_id long, file_name string, status string, run_no int"
 
 
 class QuotaExceeded(RuntimeError):
-    """The service answered 429; successes fetched before were stored."""
+    """The service answered 429; responses fetched before are in the archive."""
 
 
 class TransientError(Exception):
@@ -59,8 +65,9 @@ class FetchPolicy:
     pause_s: float = 1.0
     partitions: int = 4
 
-    def params(self, lat: float, lng: float) -> dict:
-        return {"latitude": lat, "longitude": lng, "daily": ",".join(DAILY_VARIABLES),
+    def params(self, city) -> dict:
+        """The query of a request for ``city`` (id, lat, lng)."""
+        return {"latitude": float(city.lat), "longitude": float(city.lng), "daily": ",".join(DAILY_VARIABLES),
                 "forecast_days": self.forecast_days, "timezone": "auto"}
 
 
@@ -76,86 +83,105 @@ def http_transport(url: str, params: dict, timeout: float) -> tuple[int, str]:
         raise TransientError(str(err)) from err
 
 
-def fetch_one(transport: Transport, sleep: Callable[[float], None], policy: FetchPolicy,
-              lat: float, lng: float) -> tuple[str, int | None, int, str | None]:
-    """(status, http status, attempts, body) of one city's request."""
-    for attempt in range(1, policy.attempts + 1):
-        try:
-            code, text = transport(policy.url, policy.params(lat, lng), policy.timeout_s)
-        except TransientError:
-            if attempt == policy.attempts:
-                return FAILED, None, attempt, None
-            sleep(policy.backoff_s[min(attempt - 1, len(policy.backoff_s) - 1)])
-            continue
-        except Exception:
-            return FAILED, None, attempt, None
-        if code == 200:
-            return OK, code, attempt, text
-        if code == 429:
-            return QUOTA, code, attempt, None
-        return HTTP_ERROR, code, attempt, None
-    return FAILED, None, policy.attempts, None
-
-
-def fetch_partition_fn(transport_factory: Callable[[], Transport], policy: FetchPolicy,
-                       fetch_day: dt.date, sleep: Callable[[float], None] = time.sleep,
-                       clock: Callable[[], dt.datetime] = lambda: dt.datetime.now(dt.timezone.utc)):
-    """The function ``mapInPandas`` runs on each partition of cities."""
-    import pandas as pd
-
-    def run(batches: Iterator["pd.DataFrame"]) -> Iterator["pd.DataFrame"]:
-        transport = transport_factory()
-        stopped = False
+def _valid_json(text: str) -> bool:
+    try:
+        json.loads(text)
+    except ValueError:
+        return False
+    return True
+
+
+def _calls(day: dt.date, archive_root: str, run_root: str, finished_root: str, policy: FetchPolicy,
+           transport_factory: Callable[[], Transport], sleep: Callable[[float], None]):
+    """The function that each task runs over its cities."""
+    def fetch(batches: Iterator):
+        import pandas as pd
+
+        archive_fs, archive = file_system(f"{archive_root}/snapshot_date={day}")
+        fs, run = file_system(run_root)
+        finished = file_system(finished_root)[1]
+        archive_fs.create_dir(archive, recursive=True)
+        for folder in (run, finished):
+            fs.create_dir(folder, recursive=True)
+        transport, stop = transport_factory(), f"{run}/stop"
+        exists = lambda path: fs.get_file_info(path).is_file
+
+        def finish(city, status):
+            put_file(fs, finished, str(city.id), status.encode())
+            return status
+
+        def call(city, attempt):
+            """The city's status, or None where it is to be tried again."""
+            try:
+                code, text = transport(policy.url, policy.params(city), policy.timeout_s)
+            except TransientError:
+                return None if attempt < policy.attempts else finish(city, SKIPPED)
+            if code == 429:
+                put_file(fs, run, "stop", b"")
+                return OPEN
+            if code != 200 or not _valid_json(text):
+                return finish(city, SKIPPED)
+            put_file(archive_fs, archive, file_name(city.id, day), text.encode("utf-8"))
+            return finish(city, WRITTEN)
+
         for cities in batches:
-            out = []
-            for row in cities.itertuples(index=False):
-                if stopped:
-                    out.append((row.id, fetch_day, None, NOT_FETCHED, None, 0, None))
-                    continue
-                status, code, attempts, body = fetch_one(transport, sleep, policy,
-                                                         float(row.lat), float(row.lng))
-                out.append((row.id, fetch_day, clock(), status, code,
-                            attempts, body))
-                if status == QUOTA:
-                    stopped = True
-                    continue
-                sleep(policy.pause_s * policy.partitions)
-            yield pd.DataFrame(out, columns=["city_id", "snapshot_date", "fetched_at", "status",
-                                             "http_status", "attempts", "body"])
-
-    return run
-
-
-def fetch_forecasts(selected: DataFrame, fetch_day: dt.date, results_path: str,
-                    transport_factory: Callable[[], Transport] = lambda: http_transport,
-                    policy: FetchPolicy = FetchPolicy(),
-                    sleep: Callable[[float], None] = time.sleep) -> DataFrame:
-    """Fetch every selected city once and store the outcomes at ``results_path``
-    (written once, then read back). Returns the stored outcomes."""
-    spark = selected.sparkSession
-    cities = selected.select("id", "lat", "lng").repartition(policy.partitions, "id")
-    fn = fetch_partition_fn(transport_factory, policy, fetch_day, sleep)
-    cities.mapInPandas(fn, RESULT_SCHEMA).write.mode("overwrite").parquet(results_path)
-    return spark.read.parquet(results_path)
-
-
-def archive_rows(results: DataFrame) -> DataFrame:
-    """Successful responses as archive rows (file_name, fetched_at, body)."""
-    ok = results.where(F.col("status") == OK)
-    name = F.format_string("weather_%d_%s.json", F.col("city_id"),
-                           F.date_format("snapshot_date", "yyyy-MM-dd"))
-    return ok.select(name.alias("file_name"), "fetched_at", "body")
-
-
-def raise_on_quota(results: DataFrame) -> None:
-    """Raise after the successes are archived if any partition hit the quota."""
-    hit = results.where(F.col("status") == QUOTA).limit(1).collect()
-    if hit:
-        raise QuotaExceeded(f"quota reached at city {hit[0]['city_id']}")
-
-
-def response_body(daily: dict, extra: dict | None = None) -> str:
-    """A response text with the given ``daily`` arrays (for transports and tests)."""
-    doc = dict(extra or {})
-    doc["daily"] = daily
-    return json.dumps(doc)
+            waiting = deque((0.0, 1, city) for city in cities.itertuples(index=False))
+            retries, found = deque(), []
+            while waiting or retries:
+                # Other cities are fetched while one waits for its next attempt.
+                ready = retries and (not waiting or retries[0][0] <= time.monotonic())
+                due, attempt, city = retries.popleft() if ready else waiting.popleft()
+                if due > time.monotonic():
+                    sleep(due - time.monotonic())
+                if exists(f"{finished}/{city.id}"):  # by an earlier attempt of this task
+                    with fs.open_input_stream(f"{finished}/{city.id}") as known:
+                        status = known.read().decode()
+                elif exists(stop):
+                    status = OPEN
+                else:
+                    status = call(city, attempt)
+                    sleep(policy.pause_s * policy.partitions)
+                if status is None:
+                    wait = policy.backoff_s[min(attempt, len(policy.backoff_s)) - 1]
+                    retries.append((time.monotonic() + wait, attempt + 1, city))
+                    retries = deque(sorted(retries, key=lambda r: r[0]))
+                else:
+                    found.append((city.id, file_name(city.id, day), status))
+            yield pd.DataFrame(found, columns=["city_id", "file_name", "status"])
+
+    return fetch
+
+
+def file_name(city_id: int, day: dt.date) -> str:
+    return f"weather_{city_id}_{day}.json"
+
+
+class FetchJob:
+    """Fetching one day's forecasts of ``cities`` (id, lat, lng; one row per id), in as many runs as the
+    service's quota takes. ``work_root`` keeps what is finished; use one per fetch."""
+
+    def __init__(self, spark: SparkSession, cities: DataFrame, day: dt.date, archive_root: str, work_root: str,
+                 policy: FetchPolicy = FetchPolicy()):
+        self.spark, self.cities, self.day, self.policy = spark, cities.select("id", "lat", "lng"), day, policy
+        self.archive_root, self.work_root = archive_root.rstrip("/"), work_root.rstrip("/")
+        self.ledger = VersionedTable(spark, f"{self.work_root}/ledger", T.StructType.fromDDL(OUTCOMES))
+
+    def finished(self) -> DataFrame:
+        """city_id, file_name, status (written or skipped) and run_no of every finished city."""
+        return self.ledger.read()
+
+    def run(self, transport_factory: Callable[[], Transport] = lambda: http_transport,
+            sleep: Callable[[float], None] = time.sleep) -> int:
+        """Fetch the open cities until all are finished or a request is refused; returns how many are left."""
+        done = self.finished()
+        run_no = (done.agg(F.max("run_no")).first()[0] or 0) + 1
+        left = self.cities.join(done.select(F.col("city_id").alias("id")), "id", "left_anti")
+        run_root = f"{self.work_root}/runs/{uuid.uuid4().hex}"
+        calls = _calls(self.day, self.archive_root, f"{run_root}/signals", f"{self.work_root}/finished", self.policy,
+                       transport_factory, sleep)
+        # Stored before anything else reads them, so that no request is made twice.
+        left.repartition(self.policy.partitions, "id").mapInPandas(
+            calls, "city_id long, file_name string, status string").write.parquet(f"{run_root}/outcomes")
+        outcomes = self.spark.read.schema("city_id long, file_name string, status string").parquet(f"{run_root}/outcomes")
+        self.ledger.add(outcomes.where(F.col("status") != OPEN).withColumn("run_no", F.lit(run_no)))
+        return outcomes.where(F.col("status") == OPEN).count()

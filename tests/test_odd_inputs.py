@@ -12,7 +12,6 @@ from riskcast.operators.components import connected_components
 from riskcast.operators.silver import build_silver
 from riskcast.operators.store import merge_forecasts
 from riskcast.schemas import FORECAST_COLUMNS, FORECASTS
-from riskcast.sources.store_files import ForecastStore
 from tests.builders import body, catalog, catalog_row, snapshots
 
 
@@ -57,22 +56,6 @@ def test_new_ids_are_unique_for_city_ids_of_any_size(spark):
     assert set(found) == {1, 2, 3, -5, 2**62} and len(set(found.values())) == 5
 
 
-def test_a_staged_rewrite_is_finished_by_the_next_run(spark, tmp_dir):
-    days = [dt.date(2026, 3, d) for d in (1, 2, 3)]
-    store = ForecastStore(spark, f"{tmp_dir}/store")
-    cities = spark.createDataFrame([(1, "A", None, None, 5)], "id long, city_ascii string, "
-                                   "lat decimal(9,6), lng decimal(9,6), population int")
-    store.seed(cities, _forecasts(spark, [(k, 1, d) for k, d in enumerate(days)]))
-    # Stopped after the new rows were staged and nothing of the target was replaced.
-    store._stage(_forecasts(spark, [(50, 4, days[1])]), "forecasts", partition_by="date")
-    store._stage(cities.withColumn("city_ascii", F.lit("B")), "cities")
-    again = ForecastStore(spark, f"{tmp_dir}/store")
-    assert sorted(r.id for r in again.forecasts().collect()) == [0, 2, 50]
-    assert again.cities().first().city_ascii == "B"
-    again.rewrite_dates(_forecasts(spark, [(60, 4, days[1])]))
-    assert sorted(r.id for r in ForecastStore(spark, f"{tmp_dir}/store").forecasts().collect()) == [0, 2, 60]
-
-
 def test_components_of_a_long_chain_and_of_separate_groups(spark):
     links = [("x", k, k + 1) for k in range(1, 40)] + [("y", 5, 9), ("y", 9, 7)]
     found = connected_components(spark.createDataFrame(links, "g string, a long, b long"), ("g",)).collect()

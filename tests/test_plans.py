@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql.classic.dataframe import DataFrame
+from pyspark.sql.readwriter import DataFrameWriter
+
 from riskcast.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas")
@@ -23,10 +26,24 @@ def test_scoring_runs_without_python(spark, sf_small, name):
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-def test_archive_is_parsed_once_per_plan(spark, sf_small):
+def test_archive_is_parsed_once_per_job(spark, sf_small, monkeypatch):
+    run = []  # what a job stores on its way is part of its work
+
+    def recorded(kind, name):
+        own = getattr(kind, name)
+
+        def call(self, *args, **kwargs):
+            run.append(getattr(self, "_df", self)._jdf.queryExecution().executedPlan().toString())
+            return own(self, *args, **kwargs)
+
+        monkeypatch.setattr(kind, name, call)
+
+    recorded(DataFrameWriter, "parquet")
+    recorded(DataFrame, "checkpoint")
     for name in ("build_gold", "upsert_forecasts", "check_constraints", "risk_level_changes"):
+        run.clear()
         plan = _plan(getattr(jobs, name)(spark, sf_small))
-        assert plan.count("from_json") == 1, name
+        assert sum(x.count("from_json") for x in [*run, plan]) == 1, name
 
 
 def test_dashboard_filters_reach_the_scan(spark, sf_small):

@@ -70,3 +70,15 @@ def test_result_ignores_arrival_order(spark):
     b = ops.read_bronze(snapshots(spark, list(reversed(rows))).repartition(5)).orderBy(
         "city_id", "snapshot_date", "day_index").collect()
     assert a == b
+
+
+def test_a_date_listed_twice_keeps_its_last_entry(spark):
+    from riskcast.operators.silver import newest_per_city_day
+
+    times = ["2026-03-01", "2026-03-02", "2026-03-01"]
+    twice = body(3, time=times, temperature_2m_max=[30.0, 25.0, 20.0])
+    older = body(3, start="2026-02-28", tmax=40.0)
+    rows = snapshots(spark, [("weather_1_2026-03-01.json", "2026-03-01T06:00:00", twice),
+                             ("weather_1_2026-02-28.json", "2026-03-02T06:00:00", older)])
+    found = newest_per_city_day(ops.read_bronze(rows)).where("date >= '2026-03-01'").collect()
+    assert {r.date.day: r.temperature_2m_max for r in found} == {1: 20.0, 2: 25.0}

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
+import random
 
 import pytest
+from pyspark.sql import types as T
 
 from riskcast.operators import snapshots as snap_ops
 from riskcast.sources import archive, catalog_csv, fetch
 from tests.builders import body, catalog, catalog_row, snapshots
 
 
-class FakeTransport:
-    """Made-up service: per latitude, a script of outcomes (status or 'timeout')."""
+class MadeUpService:
+    """Per latitude, a script of outcomes (a status, a body or 'timeout'); each call takes the next one."""
 
     def __init__(self, scripts):
         self.scripts = {k: list(v) for k, v in scripts.items()}
@@ -22,38 +25,54 @@ class FakeTransport:
         step = self.scripts[params["latitude"]].pop(0)
         if step == "timeout":
             raise fetch.TransientError("timed out")
-        return step, body(7) if step == 200 else ""
+        return (200, step) if isinstance(step, str) else (step, body(7) if step == 200 else "")
 
 
-def _selected(spark, lats):
-    from riskcast.operators.cities import select_cities
+def _cities(spark, lats):
+    return spark.createDataFrame([(k + 1, lat, 0.0) for k, lat in enumerate(lats)], "id long, lat double, lng double")
 
-    return select_cities(catalog(spark, [catalog_row(i + 1, f"C{i}", 100000.0, i + 1, lat=lat)
-                                         for i, lat in enumerate(lats)]))
 
+def _outcomes(job):
+    return {r.city_id: (r.status, r.run_no) for r in job.finished().collect()}
 
-def test_retries_with_waits_then_success():
-    waits = []
-    t = FakeTransport({1.0: ["timeout", "timeout", 200]})
-    status, code, attempts, text = fetch.fetch_one(t, waits.append, fetch.FetchPolicy(), 1.0, 2.0)
-    assert (status, code, attempts) == ("ok", 200, 3) and waits == [2.0, 4.0]
-    t = FakeTransport({1.0: ["timeout"] * 3})
-    assert fetch.fetch_one(t, waits.append, fetch.FetchPolicy(), 1.0, 2.0)[0] == "failed"
 
+def test_fetch_retries_and_skips(spark, tmp_dir):
+    scripts = {1.0: ["timeout", "timeout", 200], 2.0: ["timeout"] * 3, 3.0: [500], 4.0: ["{cut off"], 5.0: [200]}
+    job = fetch.FetchJob(spark, _cities(spark, list(scripts)), dt.date(2026, 3, 1), f"{tmp_dir}/archive",
+                         f"{tmp_dir}/work", fetch.FetchPolicy(partitions=1, pause_s=0.0, backoff_s=(0.01, 0.02)))
+    assert job.run(lambda: MadeUpService(scripts)) == 0
+    assert _outcomes(job) == {1: ("written", 1), 2: ("skipped", 1), 3: ("skipped", 1), 4: ("skipped", 1),
+                              5: ("written", 1)}
+    assert sorted(r.file_name for r in archive.read_archive(spark, f"{tmp_dir}/archive").collect()) == [
+        "weather_1_2026-03-01.json", "weather_5_2026-03-01.json"]
 
-def test_server_error_skips_and_quota_stops_the_partition(spark, tmp_dir):
-    scripts = {10.0: [200], 11.0: [500], 12.0: [429], 13.0: [200]}
-    policy = fetch.FetchPolicy(partitions=1, pause_s=0.0)
-    results = fetch.fetch_forecasts(_selected(spark, [10.0, 11.0, 12.0, 13.0]),
-                                    dt.date(2026, 3, 1), f"{tmp_dir}/fetched",
-                                    transport_factory=lambda: FakeTransport(scripts),
-                                    policy=policy, sleep=lambda s: None)
-    by_city = {r.city_id: r.status for r in results.collect()}
-    assert by_city == {1: "ok", 2: "http_error", 3: "quota", 4: "not_fetched"}
-    rows = fetch.archive_rows(results).collect()
-    assert [r.file_name for r in rows] == ["weather_1_2026-03-01.json"]
-    with pytest.raises(fetch.QuotaExceeded):
-        fetch.raise_on_quota(results)
+
+def test_a_refusal_stops_the_run_and_the_next_takes_the_rest(spark, tmp_dir):
+    job = fetch.FetchJob(spark, _cities(spark, [1.0, 2.0, 3.0, 4.0]), dt.date(2026, 3, 1), f"{tmp_dir}/archive",
+                         f"{tmp_dir}/work", fetch.FetchPolicy(partitions=1, pause_s=0.0))
+    # Latitudes 1 to 4 come in the order of the shuffle; whichever is third is refused, and the last never asked.
+    calls = []
+
+    class Refusing:
+        def __call__(self, url, params, timeout):
+            calls.append(params)
+            return (200, body(7)) if len(calls) <= 2 else (429, "")
+
+    assert job.run(Refusing) == 2
+    assert sorted(_outcomes(job).values()) == [("written", 1)] * 2
+    assert job.run(lambda: MadeUpService({k: [200] for k in (1.0, 2.0, 3.0, 4.0)})) == 0
+    assert sorted(_outcomes(job).values()) == [("written", 1)] * 2 + [("written", 2)] * 2
+    assert job.run(Refusing) == 0
+
+
+def test_a_repeated_task_calls_for_no_finished_city_again(tmp_dir):
+    import pandas as pd
+
+    calls = fetch._calls(dt.date(2026, 3, 1), f"{tmp_dir}/archive", f"{tmp_dir}/run", f"{tmp_dir}/finished",
+                         fetch.FetchPolicy(pause_s=0.0), lambda: MadeUpService({1.0: [200], 2.0: [500]}), lambda s: None)
+    cities = pd.DataFrame({"id": [1, 2], "lat": [1.0, 2.0], "lng": [0.0, 0.0]})
+    first, again = (list(calls(iter([cities])))[0] for _ in range(2))
+    assert first.equals(again) and list(first["status"]) == ["written", "skipped"]
 
 
 def test_archive_round_trip_replaces_same_name(spark, tmp_dir):
@@ -99,19 +118,39 @@ def test_catalog_csv_by_header_name(spark, tmp_dir):
         catalog_csv.read_catalog_csv(spark, f"{tmp_dir}/missing.csv").count()
 
 
-def test_fetch_and_archive_stores_successes_before_the_quota_error(spark, tmp_dir):
+def test_fetch_and_archive_goes_on_after_a_spent_quota(spark, tmp_dir):
     from riskcast.plans import pipeline
 
-    scripts = {10.0: [200], 11.0: [429], 12.0: [200]}
-    cat = catalog(spark, [catalog_row(i + 1, f"C{i}", 100000.0, i + 1, lat=lat)
-                          for i, lat in enumerate([10.0, 11.0, 12.0])])
+    cat = catalog(spark, [catalog_row(k, f"C{k}", 100000.0, k, lat=float(k)) for k in (1, 2, 3)])
+    fetched = lambda scripts: pipeline.fetch_and_archive(
+        spark, cat, dt.date(2026, 3, 1), f"{tmp_dir}/archive", f"{tmp_dir}/work",
+        lambda: MadeUpService(scripts), fetch.FetchPolicy(partitions=1, pause_s=0.0))
     with pytest.raises(fetch.QuotaExceeded):
-        pipeline.fetch_and_archive(spark, cat, dt.date(2026, 3, 1), f"{tmp_dir}/archive",
-                                   f"{tmp_dir}/work",
-                                   transport_factory=lambda: FakeTransport(scripts),
-                                   policy=fetch.FetchPolicy(partitions=1, pause_s=0.0))
-    stored = archive.read_archive(spark, f"{tmp_dir}/archive").collect()
-    assert [r.file_name for r in stored] == ["weather_1_2026-03-01.json"]
+        fetched({k: [429] for k in (1.0, 2.0, 3.0)})
+    assert {r.status for r in fetched({k: [200] for k in (1.0, 2.0, 3.0)}).collect()} == {"written"}
+    assert archive.read_archive(spark, f"{tmp_dir}/archive").count() == 3
+
+
+@pytest.mark.parametrize("split_bytes", ["40", "97", "128m"])
+def test_records_are_numbered_over_files_of_any_splits(spark, tmp_dir, split_bytes):
+    draw, want = random.Random(7), []
+    text = lambda: "".join(draw.choices(['a', ' ', '"', ',', '\n', '\r\n', 'é', 'NA'], k=draw.randint(0, 9)))
+    for k in range(4):
+        with open(f"{tmp_dir}/part-{k}.csv", "w", encoding="utf-8", newline="") as file:
+            names = ["id", "city", "lat"] if k % 2 else ["lat", "id", "city"]  # each file has its own order
+            writer = csv.DictWriter(file, names, lineterminator="\r\n" if k == 3 else "\n")
+            writer.writeheader()
+            for _ in range(draw.choice([0, 1, 40])):
+                row = {"id": len(want), "city": text(), "lat": draw.choice(["", "NaN", "1.5"])}
+                writer.writerow(row)
+                want.append((len(want) + 1, row["id"], row["city"] or None, 1.5 if row["lat"] == "1.5" else None))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        found = catalog_csv.read_records(spark, tmp_dir, T.StructType.fromDDL("id long, city string, lat double"))
+        assert sorted(map(tuple, found.collect())) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_archive_round_trip_on_the_tables(spark, sf_small, tmp_dir):
