@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskcast.session import ensure_checkpoint_dir
+from riskcast.session import ensure_checkpoint_dir, release_finished
 
 
 def connected_components(links: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
@@ -33,5 +33,23 @@ def connected_components(links: DataFrame, within: tuple[str, ...] = ()) -> Data
             *keys, "node", F.least("near", "far").alias("label"),
             (F.least("near", "far") < F.col("label")).alias("_moved")).checkpoint()
         labels = moved.drop("_moved")
+        release_finished(links.sparkSession)
         if moved.where("_moved").isEmpty():
             return labels
+
+
+def join_components(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (node, label) after adding ``links`` (a, b). Only the components that the links join are
+    gone through again; nodes without a label so far have their own."""
+    known = labels.select("node", "label")
+    ends = links.select("a", "b")
+    for side in ("a", "b"):
+        ends = ends.join(known.select(F.col("node").alias(side), F.col("label").alias(f"_{side}")), side, "left")
+    ends = ends.select(*[F.coalesce(f"_{x}", x).alias(x) for x in ("a", "b")], *[
+        F.col(x).alias(f"own_{x}") for x in ("a", "b")]).checkpoint()
+    merged = connected_components(ends.where("a <> b").select("a", "b")).select(
+        F.col("node").alias("label"), F.col("label").alias("_merged"))
+    new = ends.select(F.col("own_a").alias("node"), F.col("a").alias("label")).union(
+        ends.select("own_b", "b")).join(known.select("node"), "node", "left_anti").distinct()
+    return known.unionByName(new).join(merged, "label", "left").select(
+        "node", F.coalesce("_merged", "label").alias("label")).checkpoint()

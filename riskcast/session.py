@@ -8,6 +8,7 @@ option itself cannot be set on a running session.
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import SparkSession
@@ -86,3 +87,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """The name of a fresh folder for one job run below the session's checkpoint
     folder; whoever writes to it creates it."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def release_finished(spark: SparkSession) -> None:
+    """Let go of the shuffle files and broadcasts of finished steps.
+
+    Spark removes them once the driver's JVM has found that no plan refers to them any more, which it
+    looks for only when its memory runs short; a job of many small steps fills disks before that.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
