@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskcast.session import ensure_checkpoint_dir
+from riskcast.session import ensure_checkpoint_dir, new_work_dir
 
 SHARD_BYTES = 64 << 20
 HASH_BITS = 60
@@ -50,24 +50,28 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
+    root = new_work_dir(spark, "shard-directories")
     mask = (1 << HASH_BITS) - 1
-    left = docs.drop("shard", "shard_bytes").withColumns({
-        "_hash": F.xxhash64("doc_id", "text").bitwiseAND(F.lit(mask)),
-        "_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")})
+    # In a struct, the table's columns may have any names.
+    left = docs.drop("shard", "shard_bytes").select(
+        F.struct("*").alias("row"), F.xxhash64("doc_id", "text").bitwiseAND(F.lit(mask)).alias("_hash"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("_bytes"))
     total = left.agg(F.sum("_bytes")).first()[0] or 0
     known, depth = 0, min(HASH_BITS, (total // limit).bit_length() + 3)
     out = None
     while True:
         cells = left.groupBy(_prefix(F.lit(depth)).alias("cell")).agg(F.sum("_bytes").alias("bytes"))
-        directory = _directory(cells.checkpoint(), known, depth, limit).checkpoint()
+        # Read back, the directory's size is known, so Spark sends it to all tasks if it is small
+        # and the texts need not be moved to meet it.
+        _directory(cells.checkpoint(), known, depth, limit).write.parquet(f"{root}/{depth}")
+        directory = spark.read.schema("cell long, depth int, shard_bytes long").parquet(f"{root}/{depth}")
         last = depth == HASH_BITS or directory.where("depth IS NULL").isEmpty()
         if last:
             directory = directory.fillna(depth, ["depth"])
         placed = left.withColumn("cell", _prefix(F.lit(depth))).join(directory, "cell").drop("cell")
         named = placed.where("depth IS NOT NULL").withColumn("shard", F.lpad(
             F.bin(_prefix(F.col("depth"))), F.col("depth"), F.lit("0")))
-        named = named.drop("_hash", "_bytes", "depth").select(
-            *docs.drop("shard", "shard_bytes").columns, "shard", "shard_bytes")
+        named = named.select("row.*", "shard", "shard_bytes")
         out = named if out is None else out.unionByName(named)
         if last:
             return out
@@ -79,8 +83,9 @@ def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> DataFr
     """Write ``docs`` as one folder ``shard=<bits>`` of Parquet files per shard, and return
     the table read back."""
     assigned = assign_shards(docs, limit)
-    # The letter keeps a name of bits from being read back as a number.
-    assigned.withColumn("shard", F.concat(F.lit("b"), "shard")).repartition("shard").sortWithinPartitions(
+    # The letter keeps a name of bits from being read back as a number. Rebalanced, tasks stay of one size
+    # however many shards there are; a shard may then have more than one file.
+    assigned.withColumn("shard", F.concat(F.lit("b"), "shard")).hint("rebalance", "shard").sortWithinPartitions(
         "shard").write.partitionBy("shard").parquet(path)
     back = docs.sparkSession.read.schema(assigned.schema).parquet(path)
     return back.withColumn("shard", F.expr("substring(shard, 2)")).select(*assigned.columns)

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from riskcast.llm.batches import binary_runs, list_runs, of_schema, slices
 from riskcast.llm.tokens import ranges
 from riskcast.llm.words import NOT_SPACE, mix, shingle_hashes, word_hashes
-from riskcast.operators.components import connected_components
-from riskcast.session import new_work_dir
+from riskcast.operators.components import connected_components, join_components
+from riskcast.session import new_work_dir, release_finished
 
 SHINGLE = 5
 PERCENT = 75
@@ -256,10 +256,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
     return both.where(_similar(overlap, F.size("in_a"), F.size("in_b"))).select("a", "b").checkpoint()
 
 
-def _placed(members: DataFrame, linked: DataFrame) -> DataFrame:
+def _placed(members: DataFrame, labels: DataFrame) -> DataFrame:
     """``members`` with the component that each text and its group's largest component have so far;
     groups that are connected as a whole are left out."""
-    labels = connected_components(linked)
     known = members.join(labels.withColumnRenamed("node", "key"), "key", "left").select(
         "group", "key", "n", F.coalesce("label", "key").alias("label"))
     sizes = known.groupBy("group", "label").agg(F.count(F.lit(1)).alias("size"))
@@ -287,10 +286,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = sets.join(seen, "key").groupBy("key").agg(
         F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("bits").alias("bits")).checkpoint()
     stars = members.where("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
-    linked = _verified(_possible(stars, texts), texts, docs)
+    labels = connected_components(_verified(_possible(stars, texts), texts, docs))
+    release_finished(spark)
 
     central = members.groupBy("key").agg(F.count(F.lit(1)).alias("n_groups"))
-    placed = _placed(members, linked)
+    placed = _placed(members, labels)
     for _ in range(STAR_ROUNDS):
         # Copies may be alike only by way of their original. It is in more groups than any
         # of them, so it comes first where the smallest text has not connected a group.
@@ -299,8 +299,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         stars = placed.join(heads, "group").join(
             placed.select("group", F.col("key").alias("a"), F.col("label").alias("label_a")), ["group", "a"]).where(
             "label <> label_a").select("a", F.col("key").alias("b")).distinct()
-        linked = linked.unionByName(_verified(_possible(stars, texts), texts, docs)).checkpoint()
-        placed = _placed(members, linked)
+        labels = join_components(labels, _verified(_possible(stars, texts), texts, docs))
+        placed = _placed(members, labels)
+        release_finished(spark)
     apart = placed.where("label <> hub_label").select(
         "group", F.col("key").alias("x"), F.col("n").alias("n_x"), F.col("label").alias("label_x"))
     left = apart.join(placed, "group").where(
@@ -308,10 +309,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         & _similar(F.least("n", "n_x"), F.col("n"), F.col("n_x"))
         & ((F.col("x") < F.col("key")) | (F.col("label") == F.col("hub_label"))))
     left = left.select(F.least("x", "key").alias("a"), F.greatest("x", "key").alias("b")).distinct()
-    linked = linked.unionByName(_verified(_possible(left, texts), texts, docs))
+    labels = join_components(labels, _verified(_possible(left, texts), texts, docs))
 
     own = sets.groupBy("key").agg(F.min("doc_id").alias("first_id"))
-    labelled = own.join(connected_components(linked).withColumnRenamed("node", "key"), "key", "left").withColumn(
+    labelled = own.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "label", F.coalesce("label", "key"))
     smallest = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
     found = labelled.join(smallest, "label").select("key", "component_id")
