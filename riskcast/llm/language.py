@@ -11,6 +11,7 @@ folded with the regression weights into one matrix.
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,9 +31,15 @@ LANDMARKS = 256
 RIDGE = 1e-3
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
-# Texts that score less are in none of the learned languages. Clean texts that were held out of
-# the training score 0.24 at least, even those of a few words; random letters mostly score less than 0.2.
-LEAST_SCORE = 0.2
+# Texts that score less may be in none of the learned languages. Then two traits that texts in any language
+# share tell them from garbled ones, from a length on at which they show: most characters are letters, and
+# neighbouring parts have words and endings in common. The parts' likeness is 0.27 or more in the languages
+# tried, and less than 0.18 between random letters.
+LEAST_SCORE = 0.22
+TOLD_FROM = 100  # characters
+LEAST_LETTERS = 0.6
+PART_BYTES = 256
+LEAST_LIKENESS = 0.22
 
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
@@ -83,7 +90,7 @@ def train(labelled: DataFrame, training_texts: int = TRAINING_TEXTS,
         return LanguageModel([], np.zeros((N_GRAMS, 0), np.float32))
     each = max(1, training_texts // len(counts))
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 1.3 * each / n)])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    drawn = F.rand(11)  # by row: copies of one text are not drawn, or left out, all together
 
     def pack(batches):
         for batch in slices(batches, "text"):
@@ -142,3 +149,42 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     has_letter = F.coalesce(F.col("text").rlike(LETTER), F.lit(False))
     return kept.select("*", has_letter.alias(flag)).mapInArrow(predict, schema)
+
+
+def own_likeness(text: str) -> float:
+    """How alike a text's neighbouring parts are, on average; 1 for a text of less than two parts."""
+    raw = text.encode()
+    parts = pa.array([raw[k:k + PART_BYTES].decode(errors="ignore")
+                      for k in range(0, len(raw) - PART_BYTES + 1, PART_BYTES)], pa.string())
+    if len(parts) < 2:
+        return 1.0
+    total, last = 0.0, None
+    for k in range(0, len(parts), TEXTS_PER_PRODUCT):
+        found = _scaled(presence(parts[k:k + TEXTS_PER_PRODUCT]))
+        found = found if last is None else np.concatenate([last, found])
+        total, last = total + float((found[1:] * found[:-1]).sum()), found[-1:]
+    return total / (len(parts) - 1)
+
+
+def _is_language(text: str) -> bool:
+    shown = [c for c in text if not c.isspace()]
+    letters = sum(unicodedata.category(c)[0] in "LM" for c in shown)  # vowel signs are marks
+    return len(text) < TOLD_FROM or (letters >= LEAST_LETTERS * len(shown) and own_likeness(text) >= LEAST_LIKENESS)
+
+
+def drop_garbled(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` (text, ...) without the texts that are in no language: missing ones, those without a letter,
+    and those that are like none of the model's languages and lack the traits of any other. Texts in
+    languages that the model has not learned stay, and so do texts too short to tell."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches):
+        model = shared.value
+        for batch in slices(batches, "text"):
+            texts = batch.column("text")
+            best = model.score(texts).max(axis=1, initial=0)
+            kept = [score >= LEAST_SCORE or _is_language(texts[k].as_py())
+                    for k, score in enumerate(best.tolist())]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return docs.where(F.col("text").rlike(LETTER)).mapInArrow(keep, docs.schema)

@@ -28,8 +28,8 @@ from riskcast.session import new_work_dir
 # A comment; an element whose content is not markup; any other tag.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>", re.S | re.I)
-_ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*\"[^\"]*+\"|=\s*'[^']*+'|=)*+)>|<[!?/][^>]*>", re.S | re.I)
+_ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q "
@@ -46,6 +46,10 @@ _CLASS_LEFT_OUT = re.compile(
     r"|(?!has-|with-|no-).*[-_](?:ads?|advert|banner|comments?|cookies?|footer|menu|nav|notice|sidebar)", re.I)
 _CLOSED_BY_ITSELF = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
                      "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
+# A left-out element that spans so much of a page may be a wrapper of all of it, such as one form around
+# the page or a class that tells an open menu; these never are.
+WRAPPER_FROM = 0.6
+_NO_WRAPPER = re.compile(r"comment|disqus|repl|respond|cookie|consent|gdpr", re.I)
 RUNNING_FROM = 80  # characters outside links; shorter blocks are captions, dates or labels
 
 
@@ -59,13 +63,14 @@ class Element:
     score: float = 0.0
     bonus: float = 1.0
     blocks: list[int] = field(default_factory=list)  # first and past-last block inside
+    wraps_from: int = -1  # where a left-out element starts that may be a wrapper
 
 
 def _attributes(text: str) -> dict[str, str]:
     return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(text)}
 
 
-def _open(tag: str, attributes: str, parent: Element) -> Element:
+def _open(tag: str, attributes: str, parent: Element, at: int, wrappers: frozenset[int]) -> Element:
     found = _attributes(attributes) if attributes.strip() else {}
     classes = found.get("class", "").split()
     path = parent.path
@@ -73,16 +78,33 @@ def _open(tag: str, attributes: str, parent: Element) -> Element:
         path += f">{tag}" + (f".{re.sub(r'[0-9]+', '#', classes[0])}" if classes else "")
     own = tag not in ("html", "body", "main", "article") and any(
         _CLASS_LEFT_OUT.fullmatch(x) for x in [*classes, found.get("id", "")] if x)
-    skipped = (parent.skipped or tag in LEFT_OUT or own or "hidden" in found
+    may_wrap = (tag == "form" or own) and not _NO_WRAPPER.search(" ".join([*classes, found.get("id", "")]))
+    skipped = (parent.skipped or (at not in wrappers and (tag in LEFT_OUT or own)) or "hidden" in found
                or found.get("aria-hidden") == "true" or found.get("role", "").lower() in ROLES_LEFT_OUT
                or "display:none" in found.get("style", "").replace(" ", "").lower())
     return Element(tag, path, parent, skipped, parent.in_header or tag == "header",
-                   bonus=1.5 if tag in ("article", "main") else 1.0)
+                   bonus=1.5 if tag in ("article", "main") else 1.0,
+                   wraps_from=at if skipped and may_wrap and not parent.skipped else -1)
 
 
 def parse(page: str) -> tuple[list[str], list[Element], list[bool]]:
     """The page's text blocks in order, its elements that can hold the main text, each with
-    the range of its blocks, and which blocks are headings or running text."""
+    the range of its blocks, and which blocks are headings or running text.
+
+    An element that is usually left out stays where nearly all running text is inside it."""
+    *found, wrappers = _parse(page, frozenset())
+    if wrappers:
+        *whole, _ = _parse(page, wrappers)
+        size = lambda parts: sum(len(block) for block, running in zip(parts[0], parts[2]) if running)
+        if size(whole) > 5 * size(found):
+            return tuple(whole)
+    return tuple(found)
+
+
+def _parse(page: str, kept: frozenset[int]):
+    """As ``parse``, without leaving out the elements that start at ``kept``; also gives the starts of those
+    left out that span most of the page."""
+    wrappers: set[int] = set()
     blocks: list[str] = []
     running: list[bool] = []
     root = Element("", "")
@@ -108,6 +130,8 @@ def parse(page: str) -> tuple[list[str], list[Element], list[bool]]:
             end_block()
         for element in stack[down_to:]:
             element.blocks.append(len(blocks))
+            if element.wraps_from >= 0 and at - element.wraps_from > WRAPPER_FROM * len(page):
+                wrappers.add(element.wraps_from)
         del stack[down_to:]
 
     def heard(piece: str) -> None:
@@ -144,14 +168,15 @@ def parse(page: str) -> tuple[list[str], list[Element], list[bool]]:
                     break
                 if stack[k].tag not in INLINE and stack[k].tag not in HEADINGS:
                     break
-        element = _open(tag, m[4], stack[-1])
+        element = _open(tag, m[4], stack[-1], m.start(), kept)
         element.blocks = [len(blocks)]
         stack.append(element)
         if tag in CONTAINERS and not element.skipped:
             containers.append(element)
     heard(page[at:])
+    at = len(page)
     close(0)
-    return blocks, containers, running
+    return blocks, containers, running, frozenset(wrappers)
 
 
 def main_container(blocks: list[str], containers: list[Element], running: list[bool]) -> tuple[Element, float]:

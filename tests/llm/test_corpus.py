@@ -193,9 +193,37 @@ def test_garbled_texts_go_and_clean_ones_stay(spark):
     # Made up for this test: text as a wrong decoding leaves it.
     garbled = [(200 + k, "".join(draw.choices("ÃÂ¤¶¼Å¸â€™ï¿½ qxz", k=200)), None) for k in range(10)]
     docs = spark.createDataFrame([*clean, *garbled, (300, "12 ...", "aa"), (301, None, None)], "doc_id long, text string, lang string")
-    kept = lambda docs: {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    kept = lambda docs: {r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, "").collect()}
     assert kept(docs) == set(range(100))
-    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == {*range(100), *range(200, 210)}
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == set(range(100))
+
+
+def test_only_garbled_texts_are_in_no_language(spark):
+    draw = random.Random(6)
+    polish = ("Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni "
+              "rozumem i sumieniem i powinni postępować wobec innych w duchu braterstwa. Każdy człowiek posiada "
+              "wszystkie prawa i wolności zawarte w niniejszej deklaracji bez względu na różnice rasy, koloru, płci, "
+              "języka, wyznania, poglądów politycznych i innych, narodowości, pochodzenia społecznego, majątku, "
+              "urodzenia lub jakiegokolwiek innego stanu. Nie wolno ponadto czynić żadnej różnicy w zależności od "
+              "sytuacji politycznej, prawnej lub międzynarodowej kraju lub obszaru, do którego dana osoba przynależy.")
+    garbled = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789     ", k=n)) for n in (600, 5000)]
+    english = "all of the people are born free and the same in what they are and what they may do " * 4
+    texts = [(0, polish, None), (1, garbled[0], None), (2, garbled[1], None), (3, "Re.", "en"), (4, "12 !", "en"), (5, None, "en")]
+    docs = spark.createDataFrame(texts + [(k, english, "en") for k in range(10, 60)], "doc_id long, text string, lang string")
+    model = language.train(docs)  # all labelled texts but one are copies
+    assert {r.doc_id for r in language.drop_garbled(docs, model).collect()} == {0, 3, *range(10, 60)}
+
+
+def test_pipeline_runs_all_stages(spark, tmp_dir):
+    draw = random.Random(8)
+    words = ["".join(draw.choices("aeioulnrst", k=draw.randint(2, 7))) for _ in range(400)]
+    texts = [" ".join(draw.choices(words, k=120)) for _ in range(12)]
+    leaked = " ".join(draw.choices(words, k=30))
+    rows = [(k, t, "en", "s", len(t)) for k, t in enumerate([*texts, texts[0], texts[1] + " more", "12", f"{texts[2][:200]} {leaked}"])]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        f"{tmp_dir}/documents.parquet")
+    spark.createDataFrame([("b", leaked)], "item_id string, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+    assert {r.doc_id for r in corpus_pipeline.run(spark, tmp_dir).collect()} == set(range(12))
 
 
 def test_urls_follow_the_longest_rule_or_the_filter(spark):
@@ -233,6 +261,20 @@ def test_main_text_holds_all_parts_of_an_article(page, want):
     assert main_text.text_at(page, None) == want.format(long, short).replace("|", "\n")
 
 
+@pytest.mark.parametrize("page, want", [
+    ("<div class='nav-open'><div class=nav><a href=x>Home</a></div><div class=post><h1>T</h1>{0}</div>{1}</div>", "T|{0}"),
+    ("<form id=page><div class=post><h1>T</h1>{0}</div><div class=ads>Buy</div>{1}</form>", "T|{0}"),
+    ("<article><h1>T</h1><p><a title=it's href=x>more</a>{0}</article>{1}", "T|more|{0}"),
+    ("<form class=login><label>Name</label><input><button>Go</button></form>", ""),
+    ("{1}{1}{1}", ""),
+])
+def test_wrappers_of_whole_pages_stay(page, want):
+    text = ("many words of running text " * 40).strip()
+    comments = f"<div class=comments><p>{'a long comment of a reader ' * 9}</div>"
+    found = main_text.text_at(f"<body>{page.format('<p>' + text, comments)}</body>", None)
+    assert found == want.format(text).replace("|", "\n")
+
+
 def test_fingerprints_tell_edits_from_other_texts(docs, rows, none):
     unique = docs.where("doc_id IS NOT NULL AND (text IS NULL OR text <> 'a repeated id')")
     found = {r.doc_id: r for r in fingerprints.compare_with_edits(unique).collect()}
