@@ -9,7 +9,8 @@ candidates of each other. So each text's prefix adapts to the estimated cost of
 candidates: for every costly (frequent) shingle in it, the prefix grows by one more
 shingle, and one more shared shingle is required. As the costly ones alone can then
 never suffice, only the others need to be looked up. A text that runs out of others,
-as copies in a large group do, looks up costly ones too.
+as copies in a large group do, looks up costly ones too; two texts that meet there must
+then share as many of them as their sizes demand.
 
 Groups of texts that share a looked-up shingle are not expanded into pairs. Each text
 is first compared with the group's smallest text; then only texts that this has not
@@ -38,15 +39,15 @@ PERCENT = 75
 # within a task's input. The estimate sets only the order of comparison, never the
 # result, and at most so many are sent to the tasks (8 bytes each).
 COSTLY_FROM, COSTLY_AT_MOST = 16, 2_000_000
-COUNTED_AT_ONCE = 2_000_000
-PREFIX_REGION = np.uint64(2**64 // 5 * 2)  # prefixes rarely reach higher hashes
+COUNTED_AT_ONCE = 5_000_000
 LOOKUPS_PER_TASK = 500_000
 STAR_ROUNDS = 1  # more comparisons with one text of each group, before any with all
 TEXT_BYTES = 2 << 20  # hashed at once
 BROADCAST_ROWS = 1_000_000  # ids of 8 bytes
 
-_SETS = "doc_id long, n int, key long, bits binary, prefix binary, costly array<long>"
-_MEMBERS = "group long, key long, n int, hub long"
+_SETS = "doc_id long, n int, key long, bits binary, prefix binary, costly array<long>, n_costly int"
+# most: how many shingles a text can share with others of the group that it shares no other group with.
+_MEMBERS = "group long, key long, n int, most int, hub long"
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -97,7 +98,7 @@ def costly_shingles(docs: DataFrame) -> np.ndarray:
         found, n = [], 0
         for batch in slices(batches, "text", TEXT_BYTES):
             own = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column("text"))])
-            found.append(own[own < PREFIX_REGION])
+            found.append(own)
             n += len(found[-1])
             if n > COUNTED_AT_ONCE:
                 yield recurring(found)
@@ -116,24 +117,25 @@ def _write_sets(docs: DataFrame, frequent: np.ndarray, path: str) -> DataFrame:
     def describe(batches):
         schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int32()), ("key", pa.int64()),
                             ("bits", pa.binary()), ("prefix", pa.binary()),
-                            ("costly", pa.list_(pa.int64()))])
+                            ("costly", pa.list_(pa.int64())), ("n_costly", pa.int32())])
         frequent = np.append(shared.value, np.uint64(2**64 - 1))
         for batch in slices(batches, "text", TEXT_BYTES):
             sets = shingle_sets(batch.column("text"))
-            prefixes, costly = [], []
+            prefixes, costly, n_costly = [], [], []
             for own in sets:
                 length = len(own) - (PERCENT * len(own) + 99) // 100 + 1 if len(own) else 0
                 common = frequent[np.searchsorted(frequent[:-1], own)] == own
                 others = own[~common][:length]
                 prefixes.append(others)
                 costly.append(own[common][:length - len(others)])
+                n_costly.append(int(common.sum()))
             lists = [runs(np.concatenate([np.zeros(0, np.uint64), *x]).view(np.int64),
                           np.concatenate([[0], np.cumsum([len(y) for y in x])]))
                      for x, runs in ((prefixes, binary_runs), (costly, list_runs))]
             yield of_schema(schema, [
                 batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int32()),
                 pa.array([_key(x) for x in sets], pa.int64()),
-                pa.array([_bitmap(x) for x in sets], pa.binary()), *lists])
+                pa.array([_bitmap(x) for x in sets], pa.binary()), *lists, pa.array(n_costly, pa.int32())])
 
     docs.mapInArrow(describe, _SETS).write.parquet(path)
     return docs.sparkSession.read.schema(_SETS).parquet(path)
@@ -185,7 +187,7 @@ def _shared(packed: pa.Table) -> pa.Table:
     kept = kept[size[kept] > 1]
     rows = ranges(first[kept], size[kept])
     return pa.table({"group": np.repeat(name[kept].view(np.int64), size[kept]), "key": keys[rows],
-                     "n": n[rows], "hub": np.repeat(keys[first[kept]], size[kept])})
+                     "n": n[rows], "most": n[rows], "hub": np.repeat(keys[first[kept]], size[kept])})
 
 
 def _lookups(sets: DataFrame) -> DataFrame:
@@ -197,7 +199,9 @@ def _lookups(sets: DataFrame) -> DataFrame:
     rare = dealt.groupBy("task").applyInArrow(_shared, _MEMBERS)
     # A large part of all texts may share a costly shingle: such groups are reduced before
     # the shuffle, and joined in a way that adaptive execution can split.
-    costly = sets.select(F.explode("costly").alias("group"), "key", "n").distinct()
+    # A text looks up costly shingles only after all its others. So two texts that meet in such a group
+    # either meet in another one too, or share costly shingles alone: as many as their sizes demand.
+    costly = sets.select(F.explode("costly").alias("group"), "key", "n", F.col("n_costly").alias("most")).distinct()
     groups = costly.groupBy("group").agg(F.min("key").alias("hub"), F.max("key").alias("_last"), F.bit_xor(
         F.xxhash64("key")).alias("_name")).where("hub < _last")
     groups = groups.groupBy("hub", "_last", "_name").agg(F.min("group").alias("group"))
@@ -260,7 +264,7 @@ def _placed(members: DataFrame, labels: DataFrame) -> DataFrame:
     """``members`` with the component that each text and its group's largest component have so far;
     groups that are connected as a whole are left out."""
     known = members.join(labels.withColumnRenamed("node", "key"), "key", "left").select(
-        "group", "key", "n", F.coalesce("label", "key").alias("label"))
+        "group", "key", "n", "most", F.coalesce("label", "key").alias("label"))
     sizes = known.groupBy("group", "label").agg(F.count(F.lit(1)).alias("size"))
     largest = sizes.groupBy("group").agg(F.max_by("label", F.struct("size", "label")).alias("hub_label"),
                                          F.count(F.lit(1)).alias("n_labels"))
@@ -285,7 +289,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     seen = members.select("key").distinct()
     texts = sets.join(seen, "key").groupBy("key").agg(
         F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("bits").alias("bits")).checkpoint()
-    stars = members.where("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
+    heads = members.where("key = hub").select("group", F.col("n").alias("n_hub"), F.col("most").alias("most_hub"))
+    stars = members.where("key <> hub").join(heads, "group").where(_similar(
+        F.least("most", "most_hub"), F.col("n"), F.col("n_hub"))).select(
+        F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
     labels = connected_components(_verified(_possible(stars, texts), texts, docs))
     release_finished(spark)
 
@@ -297,16 +304,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         apart = placed.where("label <> hub_label").join(central, "key")
         heads = apart.groupBy("group").agg(F.max_by("key", F.struct("n_groups", "key")).alias("a"))
         stars = placed.join(heads, "group").join(
-            placed.select("group", F.col("key").alias("a"), F.col("label").alias("label_a")), ["group", "a"]).where(
-            "label <> label_a").select("a", F.col("key").alias("b")).distinct()
+            placed.select("group", F.col("key").alias("a"), F.col("label").alias("label_a"), F.col("n").alias("n_a"),
+                          F.col("most").alias("most_a")), ["group", "a"]).where((F.col("label") != F.col("label_a")) & _similar(
+                              F.least("most", "most_a"), F.col("n"), F.col("n_a"))).select("a", F.col("key").alias("b")).distinct()
         labels = join_components(labels, _verified(_possible(stars, texts), texts, docs))
         placed = _placed(members, labels)
         release_finished(spark)
     apart = placed.where("label <> hub_label").select(
-        "group", F.col("key").alias("x"), F.col("n").alias("n_x"), F.col("label").alias("label_x"))
+        "group", F.col("key").alias("x"), F.col("n").alias("n_x"), F.col("most").alias("most_x"),
+        F.col("label").alias("label_x"))
     left = apart.join(placed, "group").where(
         (F.col("label_x") != F.col("label"))
-        & _similar(F.least("n", "n_x"), F.col("n"), F.col("n_x"))
+        & _similar(F.least("most", "most_x"), F.col("n"), F.col("n_x"))
         & ((F.col("x") < F.col("key")) | (F.col("label") == F.col("hub_label"))))
     left = left.select(F.least("x", "key").alias("a"), F.greatest("x", "key").alias("b")).distinct()
     labels = join_components(labels, _verified(_possible(left, texts), texts, docs))
