@@ -1,11 +1,11 @@
 """Document fingerprints from closed syncmers, in DataFrame expressions only.
 
-A text is read as tokens (runs of up to 16 characters without white space). Of all
-runs of five tokens, those are anchors whose smallest inner pair of tokens, by hash,
-is the first or the last one. Whether a run is an anchor depends on the run alone,
-so a passage has the same anchors wherever it stands; about half of all runs are.
-A fingerprint keeps the 64 anchors with the smallest hashes, from which the likeness
-of two texts (Jaccard, over anchors) is estimated.
+Of all runs of eight characters in a text, those are anchors whose smallest inner run
+of six, by hash, is the first or the last one. Whether a run is an anchor depends on
+its characters alone, so a passage has the same anchors wherever it stands, in any
+script. About two thirds of all runs are anchors, and every passage of nine characters
+holds at least one. A fingerprint keeps the 64 anchors with the smallest hashes, from which the
+likeness of two texts (Jaccard, over anchors) is estimated.
 """
 
 from __future__ import annotations
@@ -15,46 +15,53 @@ from pyspark.sql import functions as F
 
 from riskcast.session import ensure_checkpoint_dir
 
-TOKEN = r"\S{1,16}"
-RUN, PAIR = 5, 2  # tokens of an anchor, and of the inner substring
+RUN, INNER = 8, 6  # characters of an anchor, and of the inner runs that decide
+BLOCK = 64  # characters; short blocks, as reaching a character takes time by its place in the block
 KEPT = 64
+RANGE_BYTES = 64 << 20  # of text, in one range of ids
 
 
-def _at(array: str, i: Column, k: int) -> Column:
-    return F.get(F.col(array), i + k)
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _anchors(text: Column, made) -> Column:
+    """``made(position of the first character, hash)`` for each anchor of ``text``, in order."""
+    last = RUN - INNER  # place of a run's last inner run
+
+    def of_block(block: Column, number: Column) -> Column:
+        inner = F.transform(F.sequence(F.lit(1), F.length(block) - INNER + 1),
+                            lambda i: F.xxhash64(F.substring(block, i, F.lit(INNER))))
+
+        def closed(hashes: Column) -> Column:
+            # Only one inner run lies between the first and the last.
+            places = F.filter(F.sequence(F.lit(0), F.size(hashes) - last - 1), lambda i: F.least(
+                F.get(hashes, i), F.get(hashes, i + last)) <= F.get(hashes, i + 1))
+            return F.transform(places, lambda i: made(
+                number.cast("long") * BLOCK + i, F.xxhash64(F.get(hashes, i), F.get(hashes, i + last))))
+
+        return _with(inner, closed)
+
+    # Blocks overlap, so that every run lies in the block that it starts in; a shorter rest has none.
+    blocks = F.lit(f"(?s)(?=(.{{{RUN},{BLOCK + RUN - 1}}})).{{1,{BLOCK}}}")
+    return F.flatten(F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), blocks), of_block))
 
 
 def with_anchors(texts: DataFrame, text: str, anchors: str) -> DataFrame:
-    """Add ``anchors``, an array of (position of the first token, hash), to ``texts``. Texts of
-    under five tokens, or without an anchor, have one for the whole text; missing and
-    blank texts have none."""
-    tokens, pairs, n = f"_{anchors}_tokens", f"_{anchors}_pairs", F.size(f"_{anchors}_tokens")
-    # Each step is a column of its own, so that no array is made anew for every element.
-    hashed = texts.withColumn(tokens, F.transform(
-        F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(TOKEN), F.lit(0)),
-        lambda x: F.xxhash64(x)))
-    paired = hashed.withColumn(pairs, F.when(n >= RUN, F.transform(
-        F.sequence(F.lit(0), n - PAIR),
-        lambda i: F.shiftleft(_at(tokens, i, 0), 1).bitwiseXOR(_at(tokens, i, 1)))))
-    last = RUN - PAIR  # place of a run's last pair
-    edge = lambda i: F.least(_at(pairs, i, 0), _at(pairs, i, last))
-    inner = lambda i: F.least(*[_at(pairs, i, k) for k in range(1, last)])
-    closed = F.filter(F.sequence(F.lit(0), n - RUN), lambda i: edge(i) <= inner(i))
-    found = F.transform(closed, lambda i: F.struct(
-        i.alias("position"), F.xxhash64(*[_at(tokens, i, k) for k in range(RUN)]).alias("hash")))
-    whole = F.array(F.struct(F.lit(0).alias("position"), F.xxhash64(tokens).alias("hash")))
-    none = F.slice(whole, 1, 0)
-    placed = paired.withColumn(anchors, F.when(n >= RUN, found).otherwise(none))
-    return placed.withColumn(anchors, F.when((n > 0) & (F.size(anchors) == 0), whole).otherwise(
-        F.col(anchors))).drop(tokens, pairs)
+    """Add ``anchors``, an array of (position of the first character, hash), to ``texts``. Missing texts
+    and those under eight characters have none, and one of eight may have none."""
+    return texts.withColumn(anchors, _anchors(F.col(text), lambda position, value: F.struct(
+        position.alias("position"), value.alias("hash"))))
 
 
 def with_fingerprint(texts: DataFrame, text: str, fingerprint: str) -> DataFrame:
-    """Add ``fingerprint`` to ``texts``: the smallest anchor hashes (32 bits), ascending."""
-    anchors = f"_{fingerprint}_anchors"
-    short = F.transform(anchors, lambda a: a["hash"].bitwiseAND(F.lit(0xFFFFFFFF)))
-    return with_anchors(texts, text, anchors).withColumn(
-        fingerprint, F.slice(F.sort_array(F.array_distinct(short)), 1, KEPT)).drop(anchors)
+    """Add ``fingerprint`` to ``texts``: the smallest anchor hashes (32 bits), ascending. A text without
+    an anchor has the hash of the whole text instead; missing and empty texts have none."""
+    short = lambda value: value.bitwiseAND(F.lit(0xFFFFFFFF))
+    found = F.slice(F.sort_array(F.array_distinct(_anchors(F.col(text), lambda _, value: short(value)))), 1, KEPT)
+    return texts.withColumn(fingerprint, _with(found, lambda x: F.when(
+        (F.size(x) == 0) & (F.length(text) > 0), F.array(short(F.xxhash64(text)))).otherwise(x)))
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -96,7 +103,8 @@ def with_next(docs: DataFrame, columns: list[str], prepare=lambda docs: docs) ->
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    n = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES)
     ids = docs.select("doc_id")
     part = _ranges(ids, n)
     heads = ids.groupBy(part.alias("_range")).agg(F.max("doc_id").alias("_head"))
@@ -110,7 +118,7 @@ def with_next(docs: DataFrame, columns: list[str], prepare=lambda docs: docs) ->
                            F.col("doc_id").eqNullSafe(F.col("_head")) & (F.col("_range") == F.col("_of")))
     firsts = prepare(firsts.checkpoint()).groupBy("_after").agg(F.max_by(F.struct(*columns), "_tie").alias("_first"))
     order = Window.partitionBy("_range").orderBy(F.col("doc_id").desc_nulls_last(), F.col("_tie").desc())
-    led = prepare(numbered).withColumn("next", F.lead(F.struct(*columns)).over(order))
+    led = prepare(numbered).repartition(n, "_range").withColumn("next", F.lead(F.struct(*columns)).over(order))
     joined = led.join(firsts, (F.col("_range") == F.col("_after")) & F.col("next").isNull(), "left")
     return joined.withColumn("next", F.coalesce("next", "_first")).drop("_range", "_tie", "_after", "_first")
 
