@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskcast.schemas import FORECAST_COLUMNS
 
 CITY_COLUMNS = ("id", "city_ascii", "lat", "lng", "population")
+# The database numbers the forecasts itself, and keeps the number of a row that is updated.
+PUBLISHED_FORECAST_COLUMNS = tuple(c for c in FORECAST_COLUMNS if c != "id")
 
 
 def merge_statement(target: str, staging: str, key: tuple, columns: tuple) -> str:
@@ -49,7 +51,7 @@ def publish_tables(cities: DataFrame, forecasts: DataFrame, url: str, props: dic
     spark = cities.sparkSession
     for df, target, key, columns in (
         (cities, "cities", ("id",), CITY_COLUMNS),
-        (forecasts, "forecasts", ("city_id", "date"), FORECAST_COLUMNS),
+        (forecasts, "forecasts", ("city_id", "date"), PUBLISHED_FORECAST_COLUMNS),
     ):
         staging = f"{target}_staging"
         (df.select(*columns).write.mode("overwrite").option("batchsize", batch_size)
