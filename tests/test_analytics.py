@@ -37,7 +37,7 @@ def test_risk_zones_match_all_pairs_union_find(spark):
         "date date, city_id long, lat double, lng double")
     edges = zones.close_links(points, 50.0)
     nodes = points.select("date", F.col("city_id").alias("node"))
-    labels = {(r.date, r.node): r.label for r in zones.connected_components(nodes, edges).collect()}
+    labels = {(r.date, r.node): r.label for r in zones.zone_labels(nodes, edges).collect()}
     for d in days:
         here = [p for p in pts if not (d == days[1] and p[0] == 2)]
         parent = {p[0]: p[0] for p in here}
