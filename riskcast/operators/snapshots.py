@@ -151,10 +151,3 @@ def snapshot_manifest(snapshots: DataFrame) -> DataFrame:
         "first_fetched_at", F.col("fetched_at").alias("last_fetched_at"),
         F.col("reason").isNull().alias("valid"), F.col("n_days").cast("int").alias("n_days"),
     )
-
-
-def archive_listing(classified: DataFrame) -> DataFrame:
-    """What an archive write holds: one kept version per file with its size in bytes."""
-    return classified.select(
-        "file_name", "city_id", "snapshot_date", "fetched_at",
-        F.octet_length("body").cast("bigint").alias("n_bytes"))

@@ -131,17 +131,20 @@ def risk_level_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_cities(spark: SparkSession, folder: str) -> DataFrame:
-    """The cities table after merging the selected cities (quarantine mode)."""
-    merged, _ = store_ops.upsert_cities(tables.cities(spark, folder),
-                                        inputs.selected_cities(spark, folder))
-    return merged
+    """Merge the selected cities into a copy of the stored cities, setting aside rows that break a
+    constraint; returns the table."""
+    root = new_work_dir(spark, "upsert-cities")
+    store = ForecastStore(spark, f"{root}/store")
+    store.seed(cities=tables.cities(spark, folder))
+    pipeline.load_cities(store, inputs.selected_cities(spark, folder), RunOutputs(f"{root}/run"))
+    return store.cities()
 
 
 def upsert_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the run's gold rows into a copy of the stored forecasts, writing only the dates they touch
     and setting orphans aside; returns the table."""
     store, outputs = _fresh_store(spark, folder, "upsert-forecasts")
-    store.replace_cities(upsert_cities(spark, folder))
+    pipeline.load_cities(store, inputs.selected_cities(spark, folder), outputs)
     pipeline.load_forecasts(store, inputs.gold(spark, folder, defaults.AS_OF), outputs, defaults.RUN_TS)
     return store.forecasts()
 
@@ -155,9 +158,9 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows a forecast upsert would insert, update, leave equal or set aside."""
+    cities_after, _ = store_ops.upsert_cities(tables.cities(spark, folder), inputs.selected_cities(spark, folder))
     return store_ops.upsert_change_summary(
-        tables.forecasts(spark, folder), inputs.gold(spark, folder, defaults.AS_OF),
-        upsert_cities(spark, folder), defaults.RUN_TS)
+        tables.forecasts(spark, folder), inputs.gold(spark, folder, defaults.AS_OF), cities_after, defaults.RUN_TS)
 
 
 def city_change_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,8 +378,12 @@ def stored_score_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rescore_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The forecasts table rescored with the current rules."""
-    return rescore_ops.rescore_store(tables.forecasts(spark, folder), defaults.RUN_TS)
+    """Rescore a copy of the stored forecasts with the current rules, rewriting only the dates that
+    change; returns the table."""
+    store = ForecastStore(spark, f"{new_work_dir(spark, 'rescore')}/store")
+    store.seed(forecasts=tables.forecasts(spark, folder))
+    pipeline.rescore_in_place(store, defaults.RUN_TS)
+    return store.forecasts()
 
 
 # ------------------------------------------------------- runs and archive

@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskcast.operators.snapshots import archive_listing
+from riskcast.session import new_work_dir
+
+LISTING = {"file_name": "string", "city_id": "long", "snapshot_date": "date", "fetched_at": "timestamp",
+           "n_bytes": "long"}
 
 
 def file_system(uri: str):
@@ -37,13 +40,14 @@ def put_file(fs, folder: str, name: str, data: bytes) -> None:
 
 def _archive_writer(root: str):
     """The function each task runs: write its files, then report what it wrote."""
+    import pyarrow as pa
 
     def write(batches):
         fs, base = file_system(root)
         made = set()
-        for pdf in batches:
+        for batch in batches:
             sizes = []
-            for day, name, body in zip(pdf["snapshot_date"], pdf["file_name"], pdf["body"]):
+            for day, name, body in zip(*(batch.column(c).to_pylist() for c in ("snapshot_date", "file_name", "body"))):
                 folder = f"{base}/snapshot_date={day}"
                 if folder not in made:
                     fs.create_dir(folder, recursive=True)
@@ -51,25 +55,26 @@ def _archive_writer(root: str):
                 data = body.encode("utf-8")
                 put_file(fs, folder, name, data)
                 sizes.append(len(data))
-            yield pdf[["file_name"]].assign(n_written=sizes)
+            columns = [batch.column(c) for c in list(LISTING)[:-1]]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(sizes, pa.int64())], names=list(LISTING))
 
     return write
 
 
 def write_archive(classified: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
     """Write one file per kept version, ``<root>/snapshot_date=<day>/<file_name>``,
-    replacing a file of the same name; returns the listing of what was written.
+    replacing a file of the same name; returns what the tasks wrote: one row per file with
+    its size in bytes.
 
     Tasks write their files directly through Arrow's file system layer (local,
     HDFS or object stores), so there is no per-file commit step on the driver.
     """
-    rows = classified.select(F.col("snapshot_date").cast("string").alias("snapshot_date"),
-                             "file_name", "body")
-    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
-    written = rows.repartition(n, "file_name").mapInPandas(
-        _archive_writer(root), "file_name string, n_written long")
-    written.write.format("noop").mode("overwrite").save()
-    return archive_listing(classified)
+    spark = classified.sparkSession
+    rows = classified.select(*list(LISTING)[:-1], "body")
+    report, schema = new_work_dir(spark, "archive-listing"), ", ".join(f"{k} {v}" for k, v in LISTING.items())
+    rows.repartition(partitions or spark.sparkContext.defaultParallelism, "file_name").mapInArrow(
+        _archive_writer(root), schema).write.parquet(report)
+    return spark.read.schema(schema).parquet(report)
 
 
 def _whole_files(spark: SparkSession, root: str, **options) -> DataFrame:

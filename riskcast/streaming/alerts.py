@@ -58,9 +58,10 @@ def merge_batch(batch: DataFrame, batch_id: int, target: AlertTarget) -> None:
     cand = first_alerts(rows.select("city_id", "date", F.col("fetched_at").alias(
         "first_alert_at"), "snapshot_date", "risk_level")).persist()
     try:
-        touched = cand.select("date").distinct()
-        existing = read_partitioned(spark, target.table, ALERT_SCHEMA, "date", target.staging).join(
-            touched, "date", "left_semi").select(*ALERT_COLUMNS)
+        # As literals, the batch's few dates prune the target's partitions.
+        touched = [r[0] for r in cand.select("date").distinct().collect()]
+        existing = read_partitioned(spark, target.table, ALERT_SCHEMA, "date", target.staging).where(
+            F.col("date").isin(touched)).select(*ALERT_COLUMNS)
         raised = cand.join(existing.select("city_id", "date"), ["city_id", "date"], "left_anti")
         (raised.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target.log))

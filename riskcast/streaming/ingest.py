@@ -69,10 +69,12 @@ def merge_batch(batch: DataFrame, batch_id: int, target: IngestTarget,
             F.lit(batch_id).alias("batch_id"))
         (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(target.quarantine))
-        best = best_per_city_day(scored_rows(checked).select(*TARGET_COLUMNS))
-        touched = best.select("date").distinct()
-        existing = read_partitioned(spark, target.table, TARGET_SCHEMA, "date", target.staging).join(
-            touched, "date", "left_semi").select(*TARGET_COLUMNS)
+        rows = scored_rows(checked).select(*TARGET_COLUMNS)
+        best = best_per_city_day(rows)
+        # As literals, the batch's few dates prune the target's partitions.
+        touched = [r[0] for r in rows.select("date").distinct().collect()]
+        existing = read_partitioned(spark, target.table, TARGET_SCHEMA, "date", target.staging).where(
+            F.col("date").isin(touched)).select(*TARGET_COLUMNS)
         merged = best_per_city_day(existing.unionByName(best))
         stage(batch_id, "merged")
         rewrite_partitions(spark, merged.select(*TARGET_COLUMNS), target.table, "date",
