@@ -331,7 +331,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest id.
-    Rows of the same id stay or go together, and those without id stay."""
-    gone = near_duplicates(docs).where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of each group of near duplicates: the one with the smallest id, or one
+    without id where no other has any. Each row is judged by its own text, also where ids are missing or
+    repeated, and a row that is stored several times stays once. Texts without words all stay."""
+    row = F.xxhash64("doc_id", "text")
+    found = near_duplicates(docs.select(row.alias("doc_id"), "text")).where("n_shingles > 0").groupBy(
+        F.col("doc_id").alias("row"), "component_id").agg(F.count(F.lit(1)).alias("copies"))
+    ids = docs.select(row.alias("row"), F.col("doc_id").alias("id")).distinct()
+    members = found.join(ids, "row").select(
+        "component_id", "row", "copies", F.struct(F.col("id").isNull().alias("unnamed"), "id", "row").alias("place"))
+    firsts = members.groupBy("component_id").agg(F.min("place").alias("first"))
+    # Most documents are alone and stored once: only the others are looked up again.
+    judged = members.join(firsts, "component_id").where("copies > 1 OR row <> first.row").select(
+        F.col("row").alias("_row"), (F.col("row") == F.col("first.row")).alias("_stays")).checkpoint()
+    single = docs.join(judged, row == judged["_row"], "left_anti")
+    repeated = judged.where("_stays")
+    if repeated.isEmpty():
+        return single
+    once = docs.join(repeated, row == repeated["_row"], "left_semi").groupBy(row.alias("_row")).agg(
+        F.first(F.struct(*docs.columns)).alias("_doc")).select("_doc.*")
+    return single.unionByName(once)

@@ -171,6 +171,21 @@ def test_near_duplicates_match_brute_force(docs, rows, none):
     assert similar_texts.near_duplicates(none).count() == 0
 
 
+def test_one_of_each_group_stays_whatever_its_ids(spark):
+    # made up: two groups of near copies, with missing, shared and repeated ids
+    first, second, alone = (" ".join(f"{x}{k}" for k in range(60)) for x in "abc")
+    rows = [(4, first), (2, first + " more"), (None, first), (2, alone), (None, second), (None, second + " more"),
+            (7, alone + " and much that only this text says, over and over, until it is another one " * 3),
+            (9, "twice"), (9, "twice"), (5, None), (5, None), (6, " ")]
+    docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, _row int, copies string")
+    kept = similar_texts.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    got = Counter((r.doc_id, r.text) for r in kept.collect())
+    of_second = [(None, t) for t in (second, second + " more") if (None, t) in got]
+    assert len(of_second) == 1
+    assert got == Counter([rows[1], rows[3], *of_second, rows[6], rows[7], rows[9], rows[10], rows[11]])
+
+
 def test_language_is_told_for_held_out_texts(spark, none):
     draw, parts = random.Random(2), {"aa": ["th", "er", "ing", "on"], "bb": ["sch", "ei", "ung", "über"], "cc": ["que", "ez", "ión", "la"]}
     rows = [(k, " ".join("".join(draw.choices(parts[lang], k=3)) for _ in range(draw.randint(5, 60))), lang)
