@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -116,6 +117,20 @@ def _words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
 
 
+def _peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_grouping_a_large_sample_takes_little_more_room_than_the_sample():
+    points = np.random.default_rng(0).normal(size=(20_000, packing.SKETCH)).astype(np.float32)
+    assert _peak_bytes(lambda: packing.Grouping(points, np.full(20_000, 400 / 20_000))) < 3 * points.nbytes
+
+
 def test_passages_are_found_where_brute_force_finds_them(spark, docs, rows, none):
     texts = [t for _, t, *_ in rows]
     items = [("a", " ".join(_words(texts[1])[5:30])), ("b", "ONE"), ("c", None), ("d", "..."), ("a", "not there at all"),
