@@ -131,6 +131,14 @@ def test_grouping_a_large_sample_takes_little_more_room_than_the_sample():
     assert _peak_bytes(lambda: packing.Grouping(points, np.full(20_000, 400 / 20_000))) < 3 * points.nbytes
 
 
+def test_an_encoder_that_forgot_its_pieces_encodes_as_before():
+    kept, texts = encoder(vocabulary_path()), ["some words", "", "of two texts"]
+    before = kept.encode(pa.array(texts))[0].tolist()
+    kept.forget()
+    assert not kept._place
+    assert kept.encode(pa.array(texts))[0].tolist() == before == kept.whole(texts)[0].tolist()
+
+
 def test_passages_are_found_where_brute_force_finds_them(spark, docs, rows, none):
     texts = [t for _, t, *_ in rows]
     items = [("a", " ".join(_words(texts[1])[5:30])), ("b", "ONE"), ("c", None), ("d", "..."), ("a", "not there at all"),
