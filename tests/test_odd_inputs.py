@@ -61,3 +61,17 @@ def test_components_of_a_long_chain_and_of_separate_groups(spark):
     found = connected_components(spark.createDataFrame(links, "g string, a long, b long"), ("g",)).collect()
     assert {(r.g, r.node): r.label for r in found} == {
         **{("x", k): 1 for k in range(1, 41)}, ("y", 5): 5, ("y", 7): 5, ("y", 9): 5}
+
+
+def test_links_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    links = spark.createDataFrame([(1, 2), (2, 3), (7, 5)], "a long, b long").mapInArrow(count, "a long, b long")
+    found = {r.node: r.label for r in connected_components(links).collect()}
+    assert found == {1: 1, 2: 1, 3: 1, 5: 5, 7: 5}
+    assert seen.value == 3
