@@ -99,6 +99,16 @@ def test_nearest_city_equals_a_search_of_all(spark):
     assert nearest[900].source_id == 3
 
 
+def test_dense_cities_are_compared_with_few_localities(spark):
+    rng = random.Random(3)
+    near = lambda first, n: [(first + k, 33 + rng.random() / 5, -7 + rng.random() / 5) for k in range(n)]
+    places, cities = near(1, 100), near(1000, 3000)
+    cities += [(5000 + k, *cities[0][1:]) for k in range(500)]  # at one position
+    pairs = localities.nearby_cities(spark.createDataFrame(places, "locality_id long, lat double, lng double"),
+                                     spark.createDataFrame(cities, "id long, lat double, lng double"))
+    assert 100 <= pairs.count() < 100 * 200
+
+
 def test_drivers_name_the_largest_danger(spark):
     blank = dict.fromkeys(FORECASTS.names)
     row = lambda i, heat, rain, wind, code, level="Eleve": tuple((blank | {
