@@ -11,9 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskcast.operators.snapshots import classified_versions
+from riskcast.session import ensure_checkpoint_dir
 from riskcast.sources.versioned import VersionedTable
 
 
+BROADCAST_ROWS = 1_000_000  # file names and times
+
+
+def _small(names: DataFrame) -> DataFrame:
+    """``names``, sent to all tasks if they are few: then no file has to move to meet them."""
+    ensure_checkpoint_dir(names.sparkSession)
+    names = names.checkpoint()
+    return F.broadcast(names) if names.count() <= BROADCAST_ROWS else names
+
+
 class ParsedArchive:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
@@ -27,10 +38,16 @@ class ParsedArchive:
         """
         schema = classified_versions(snapshots).drop("body").schema
         table = VersionedTable(self.spark, self.root, schema)
-        stored = table.read().groupBy("file_name").agg(F.max("fetched_at").alias("_stored"))
-        arrived = snapshots.groupBy("file_name").agg(F.max("fetched_at").alias("fetched_at"))
-        new = arrived.join(stored, "file_name", "left").where("_stored IS NULL OR fetched_at > _stored")
-        table.add(classified_versions(
-            snapshots.join(new.select("file_name", "fetched_at"), ["file_name", "fetched_at"], "left_semi")).drop("body"))
-        latest = table.read().groupBy("file_name").agg(F.max_by(F.struct(*schema.names), "fetched_at").alias("latest"))
-        return latest.select("latest.*")
+        if table.version():  # else every version is new
+            stored = table.read().groupBy("file_name").agg(F.max("fetched_at").alias("_stored"))
+            arrived = snapshots.groupBy("file_name").agg(F.max("fetched_at").alias("fetched_at"))
+            new = arrived.join(stored, "file_name", "left").where("_stored IS NULL OR fetched_at > _stored")
+            snapshots = snapshots.join(_small(new.select("file_name", "fetched_at")), ["file_name", "fetched_at"],
+                                       "left_semi")
+        table.add(classified_versions(snapshots).drop("body"))
+        # Few files have a newer version, so those are looked for, and the parsed rows stay where they are.
+        rows = table.read()
+        replaced = rows.groupBy("file_name").agg(F.max("fetched_at").alias("_newest"), F.count(F.lit(1)).alias("_n")).where(
+            "_n > 1").select(F.col("file_name").alias("_name"), "_newest")
+        return rows.join(_small(replaced), (F.col("file_name") == F.col("_name")) & (F.col("fetched_at") < F.col("_newest")),
+                         "left_anti")

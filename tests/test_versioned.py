@@ -76,6 +76,15 @@ def test_only_new_versions_are_parsed(spark, tmp_dir):
     assert table.read().count() == 4
 
 
+def test_parsed_files_stay_where_they_are(spark, tmp_dir):
+    files = [("weather_1_2026-03-01.json", f"2026-03-0{k}T06:00:00", body(k)) for k in (1, 2)]
+    parsed = ParsedArchive(spark, f"{tmp_dir}/parsed")
+    for k in (1, 2):
+        latest = parsed.refresh(snapshots(spark, files[:k]))
+    assert [r.n_days for r in latest.collect()] == [2]
+    assert "hashpartitioning" not in latest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_runs_on_new_files_equal_runs_on_the_whole_archive(spark, sf_small, monkeypatch):
     monkeypatch.setattr(jobs.defaults, "INCREMENTAL_DAYS", jobs.defaults.INCREMENTAL_DAYS[1:])
     found = jobs.incremental_daily_run(spark, sf_small).drop("id")
