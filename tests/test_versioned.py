@@ -102,3 +102,10 @@ def test_reports_read_while_the_daily_job_writes(spark, sf_small):
     rows = {r.moment: tuple(r)[1:] for r in jobs.read_during_load(spark, sf_small).collect()}
     assert rows["before"] == rows["across"] and rows["before"][3] == 0 < rows["after"][3]
     assert rows["during"] == rows["after"][:2] + rows["before"][2:]
+
+
+def test_a_replay_keeps_what_the_stopped_run_has_parsed(spark, sf_small, monkeypatch):
+    given = []
+    monkeypatch.setattr(pipeline, "run_daily", lambda *args, parsed=None, **named: given.append(parsed))
+    jobs.replay_run(spark, sf_small)
+    assert len(given) == 2 and given[0] is given[1] is not None
