@@ -38,29 +38,34 @@ _PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
            "sequence_id long, offset long")
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """(doc_id, ids): each text's ids and the end id, as little-endian 32-bit integers."""
+def _id_type(n_ids: int) -> str:
+    """Little-endian integers that hold ids below ``n_ids``: stored and shuffled ids take half the room
+    where two bytes are enough."""
+    return "<u2" if n_ids <= 1 << 16 else "<u4"
+
+
+def encode_documents(docs: DataFrame, vocabulary: str, end_id: int, n_ids: int) -> DataFrame:
+    """(doc_id, ids): each text's ids and the end id, as integers of ``_id_type``."""
     def encode(batches):
         tokenizer = encoder(vocabulary)
         schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())])
         for batch in slices(batches, "text", TEXT_BYTES):
             ids, bounds = tokenizer.encode(batch.column("text"))
-            closed = np.insert(ids, bounds[1:], end_id).astype("<u4")
+            closed = np.insert(ids.astype(_id_type(n_ids)), bounds[1:], end_id)
             yield of_schema(schema, [batch.column("doc_id"),
                                      binary_runs(closed, bounds + np.arange(len(bounds)))])
-        tokenizer.forget()
         return_freed_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         encode, "doc_id long, ids binary")
 
 
-def _as_arrays(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of a binary column in one array, and where each row's ids start."""
+def _as_arrays(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a binary column in one array, and where each row's start."""
     column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1] // 4
-    return np.frombuffer(data, "<u4")[bounds[0]:bounds[-1]], bounds - bounds[0]
+    bounds = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1] // np.dtype(kind).itemsize
+    return np.frombuffer(data, kind)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
 def document_frequencies(encoded: DataFrame, n_ids: int) -> tuple[np.ndarray, int]:
@@ -68,7 +73,7 @@ def document_frequencies(encoded: DataFrame, n_ids: int) -> tuple[np.ndarray, in
     def count(batches):
         totals, n = np.zeros(n_ids, np.int64), 0
         for batch in batches:
-            ids, bounds = _as_arrays(batch.column("ids"))
+            ids, bounds = _as_arrays(batch.column("ids"), _id_type(n_ids))
             for start, stop in zip(bounds[:-1], bounds[1:]):
                 totals[ids[start:stop]] += 1  # a repeated id counts once
             n += batch.num_rows
@@ -87,7 +92,7 @@ def document_frequencies(encoded: DataFrame, n_ids: int) -> tuple[np.ndarray, in
 
 @lru_cache(maxsize=1)
 def _signs(n_ids: int) -> np.ndarray:
-    return np.random.default_rng(1).integers(0, 2, (n_ids, SKETCH), np.int8).astype(np.float32) * 2 - 1
+    return np.random.default_rng(1).integers(0, 2, (n_ids, SKETCH), np.int8) * np.int8(2) - np.int8(1)
 
 
 def sketches(ids: np.ndarray, bounds: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -159,13 +164,14 @@ def _shares(sizes: np.ndarray) -> np.ndarray:
 def group_by_likeness(encoded: DataFrame, idf: np.ndarray, n_docs: int) -> DataFrame:
     """Add ``shard`` and ``row``, a number of its own for each row, to ``encoded`` (doc_id, ids)."""
     shared = encoded.sparkSession.sparkContext.broadcast(idf)  # one number per vocabulary id
-    tokens = encoded.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
-    n_shards = max(tokens / 4 / SHARD_TOKENS, n_docs / SHARD_DOCUMENTS)
+    kind = _id_type(len(idf))
+    tokens = (encoded.agg(F.sum(F.octet_length("ids"))).first()[0] or 0) / np.dtype(kind).itemsize
+    n_shards = max(tokens / SHARD_TOKENS, n_docs / SHARD_DOCUMENTS)
     grouping = None
     if n_shards > 1:
         def sketch(batches):
             for batch in slices(batches, "ids"):
-                ids, bounds = _as_arrays(batch.column("ids"))
+                ids, bounds = _as_arrays(batch.column("ids"), kind)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x.tobytes() for x in sketches(ids, bounds, shared.value)], pa.binary()),
                      pa.array(np.diff(bounds))], names=["sketch", "size"])
@@ -173,7 +179,7 @@ def group_by_likeness(encoded: DataFrame, idf: np.ndarray, n_docs: int) -> DataF
         drawn = min(1.0, min(SAMPLE_PER_SHARD * (n_shards + 8), SAMPLE_AT_MOST) / n_docs)
         sample = encoded.select("ids").sample(drawn, 1).mapInArrow(sketch, "sketch binary, size long").toArrow()
         if sample.num_rows:
-            points = _as_arrays(sample.column("sketch").combine_chunks())[0].view(np.float32).reshape(-1, SKETCH)
+            points = _as_arrays(sample.column("sketch").combine_chunks(), "<f4")[0].reshape(-1, SKETCH)
             sizes = sample.column("size").to_numpy()
             del sample
             grouping = Grouping(points, _shares(sizes) * n_docs / len(points))
@@ -186,7 +192,7 @@ def group_by_likeness(encoded: DataFrame, idf: np.ndarray, n_docs: int) -> DataF
             row += batch.num_rows
             shard = np.zeros(batch.num_rows, np.int64)
             if groups.value:
-                shard = groups.value.shards(sketches(*_as_arrays(batch.column("ids")), shared.value), rows)
+                shard = groups.value.shards(sketches(*_as_arrays(batch.column("ids"), kind), shared.value), rows)
             yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(rows), batch.column("doc_id"),
                                               batch.column("ids")], names=["shard", "row", "doc_id", "ids"])
 
@@ -296,7 +302,7 @@ def pack_encoded(grouped: DataFrame, idf: np.ndarray, length: int = 2048) -> Dat
                             ("sequence_id", pa.int64()), ("offset", pa.int64())])
         sequence, found = shard.column("shard")[0].as_py() << 33, []
         shard = shard.select(["row", "doc_id", "ids"]).sort_by("row").combine_chunks()
-        all_ids, all_bounds = _as_arrays(shard.column("ids").chunk(0))
+        all_ids, all_bounds = _as_arrays(shard.column("ids").chunk(0), _id_type(len(idf)))
         for first, last in _bounded(np.diff(all_bounds)):
             bounds = all_bounds[first:last + 1] - all_bounds[first]
             ids, sizes = all_ids[all_bounds[first]:all_bounds[last]], np.diff(bounds)
@@ -307,7 +313,7 @@ def pack_encoded(grouped: DataFrame, idf: np.ndarray, length: int = 2048) -> Dat
                 values, lengths = gather_pieces(ids, bounds[doc[part]] + start[part], n[part])
                 found.append(of_schema(schema, [
                     shard.column("doc_id").chunk(0).take(pa.array(first + doc[part])), start[part], n[part],
-                    binary_runs(values, lengths), sizes[doc[part]], sequence + own[part],
+                    binary_runs(values.astype("<u4"), lengths), sizes[doc[part]], sequence + own[part],
                     offset[part]]))
             sequence += int(own.max(initial=-1)) + 1
         return pa.Table.from_batches(found, schema)
@@ -331,8 +337,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1,
     """
     spark: SparkSession = docs.sparkSession
     stored = new_work_dir(spark, "encoded-documents")
-    encode_documents(docs, vocabulary, end_id).write.parquet(stored)
+    n_ids = max(encoder(vocabulary).size, end_id + 1)
+    encode_documents(docs, vocabulary, end_id, n_ids).write.parquet(stored)
     encoded = spark.read.schema("doc_id long, ids binary").parquet(stored)
-    found, n_docs = document_frequencies(encoded, max(encoder(vocabulary).size, end_id + 1))
+    found, n_docs = document_frequencies(encoded, n_ids)
     idf = np.log1p((n_docs - found + 0.5) / (found + 0.5)).astype(np.float64)
     return pack_encoded(group_by_likeness(encoded, idf, n_docs), idf, length)

@@ -5,6 +5,8 @@ piece is encoded once, and NumPy puts the ids back in order. Cuts are made only
 where the split pattern of a byte-level BPE vocabulary always ends a token:
 before a run of white space, around a single line feed, and between a letter
 and a punctuation mark. So the ids equal those of encoding every text whole.
+A process keeps the ids of the pieces it has met, in arrays and by the pieces'
+64-bit hashes, since new texts mostly repeat them.
 Texts with white space outside ASCII, and all texts under any other kind of
 vocabulary, are encoded whole.
 
@@ -16,19 +18,28 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from riskcast.llm.words import NOT_SPACE, text_bytes
+from riskcast.llm.words import NOT_SPACE, exact_hashes, text_bytes
 
 VOCABULARY = "byte_bpe_50k.json"
-# Pieces whose ids a process keeps between batches (about 150 bytes each).
-MAX_KNOWN_PIECES = 500_000
+# Pieces whose ids a process keeps between batches (about 35 bytes each), and their ids.
+MAX_KNOWN_PIECES, MAX_KNOWN_IDS = 1_000_000, 6_000_000
 ENCODED_AT_ONCE = 8192
 _OTHER_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _SPACE = ~NOT_SPACE
+# A word of Latin, Greek or Cyrillic letters, with the space before it: the split pattern leaves it whole.
+_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁҊ-ԯ]+$"
+# How a byte-level vocabulary spells the bytes of such words: those that are no visible character of
+# Latin-1 are characters from 256 on, in order.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = np.arange(256, dtype="<u4")
+_SPELLING[_HIDDEN] = 256 + np.arange(len(_HIDDEN))
+_SPELLING[10] = 10  # stands between words here
 _LETTER, _MARK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
 for _table, _first, _last in ((_LETTER, "A", "Z"), (_LETTER, "a", "z"), (_MARK, "!", "/"),
                               (_MARK, ":", "@"), (_MARK, "[", "`"), (_MARK, "{", "~")):
@@ -65,24 +76,45 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        """Drop the pieces kept between batches, once a task has no more texts to encode."""
-        self._place: dict[str, int] = {}  # piece -> its number among the known ones
-        self._ids, self._bounds = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+        """Drop the pieces kept between batches."""
+        self._place = ()  # sorted hashes of the known pieces, and the number of each
+        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _places(self, pieces: list[str]) -> np.ndarray:
-        """The number of each distinct piece among the known ones; new ones are encoded."""
-        if len(self._place) > MAX_KNOWN_PIECES:
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """The number of each of these distinct pieces among the known ones; new ones are encoded."""
+        if len(self._bounds) > MAX_KNOWN_PIECES or len(self._ids) > MAX_KNOWN_IDS:
             self.forget()
-        new = [x for x in pieces if x not in self._place]
-        if new:
-            ids, lengths = self.whole(new)
-            self._place.update(zip(new, range(len(self._place), len(self._place) + len(new))))
-            self._ids.append(ids)
-            self._bounds.append(self._bounds[-1][-1] + np.cumsum(lengths))
-            if len(self._ids) > 1:
-                self._ids = [np.concatenate(self._ids)]
-                self._bounds = [np.concatenate(self._bounds)]
-        return np.fromiter(map(self._place.__getitem__, pieces), np.int64, len(pieces))
+        hashes = exact_hashes(pieces)
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        known, number = self._place or (np.zeros(0, np.uint64), np.zeros(0, np.int32))
+        at = np.searchsorted(known, hashes)
+        new = (at == len(known)) | (np.append(known, np.uint64(0))[at] != hashes)
+        if new.any():
+            ids, lengths = self._pieces(pieces.take(pa.array(order[new])))
+            number = np.insert(number, at[new], len(known) + np.arange(len(lengths)))
+            self._place = np.insert(known, at[new], hashes[new]), number
+            self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(lengths))
+            self._ids = np.append(self._ids, ids)
+            at += np.cumsum(new) - new
+        places = np.empty(len(order), np.int64)
+        places[order] = number[at]
+        return places
+
+    def _pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As ``whole``, for pieces: most are one word, which the model takes as it is, without the search for splits."""
+        words = pc.match_substring_regex(pieces, _WORD).to_numpy(zero_copy_only=False)
+        joined = np.frombuffer("\n".join(pieces.filter(pa.array(words)).to_pylist()).encode(), np.uint8)
+        tokenize = self.tokenizer.model.tokenize
+        spelled = _SPELLING[joined].tobytes().decode("utf-32-le").split("\n") if len(joined) else []
+        ids = [[x.id for x in tokenize(word)] for word in spelled]
+        lengths = np.zeros(len(pieces), np.int64)
+        lengths[words] = [len(x) for x in ids]
+        others, lengths[~words] = self.whole(pieces.filter(pa.array(~words)).to_pylist())
+        own = np.repeat(words, lengths)
+        both = np.empty(len(own), np.uint32)
+        both[own], both[~own] = list(chain.from_iterable(ids)), others
+        return both, lengths
 
     def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in one array, number of ids of each text), text by text."""
@@ -115,9 +147,8 @@ class Encoder:
             pa.large_binary(), len(starts),
             [None, pa.py_buffer(np.append(starts, len(raw))), pa.py_buffer(raw)])
         coded = pieces.dictionary_encode()
-        words = coded.dictionary.cast(pa.large_string()).to_pylist()
-        places = self._places(words)[coded.indices.to_numpy()]
-        ids, per_piece = gather(self._ids[0], self._bounds[0], places)
+        places = self._places(coded.dictionary.cast(pa.large_string()))[coded.indices.to_numpy()]
+        ids, per_piece = gather(self._ids, self._bounds, places)
         bounds = np.concatenate([[0], np.cumsum(per_piece)])[np.searchsorted(starts, text_at)]
         if odd.any():
             ids, bounds = self._with_odd(texts, odd, ids, bounds)

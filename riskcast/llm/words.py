@@ -19,6 +19,8 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _SHINGLE_FACTORS = _RNG.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+_EXACT_BYTE_VALUE = np.random.default_rng(20240301).integers(1, 2**63, 256, dtype=np.uint64)
+
 # Word bytes: anything but ASCII white space.
 NOT_SPACE = np.ones(256, dtype=bool)
 NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
@@ -76,23 +78,33 @@ def word_spans(raw: np.ndarray, bounds: np.ndarray, word_byte: np.ndarray):
     return starts, ends, np.searchsorted(starts, bounds)
 
 
-def _hashes_between(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hashes_between(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, byte_value: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUE[raw] * _power_table(_BASE, len(raw)), out=sums[1:])
+    np.cumsum(byte_value[raw] * _power_table(_BASE, len(raw)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(raw))[starts])
 
 
-def word_hashes(texts: pa.Array, word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One hash per word of all texts, and the number of each text's first word."""
-    raw, bounds = text_bytes(texts)
-    starts, ends, first_word = word_spans(raw, bounds, word_byte)
+def _span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, byte_value: np.ndarray) -> np.ndarray:
     found, done = np.zeros(len(starts), np.uint64), 0
     while done < len(starts):  # a megabyte at a time, or one longer word
         stop = max(done + 1, int(np.searchsorted(ends, starts[done] + _AT_ONCE)))
         first, last = starts[done], ends[stop - 1]
-        found[done:stop] = _hashes_between(raw[first:last], starts[done:stop] - first, ends[done:stop] - first)
+        found[done:stop] = _hashes_between(raw[first:last], starts[done:stop] - first, ends[done:stop] - first, byte_value)
         done = stop
-    return found, first_word
+    return found
+
+
+def word_hashes(texts: pa.Array, word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per word of all texts, and the number of each text's first word."""
+    raw, bounds = text_bytes(texts)
+    starts, ends, first_word = word_spans(raw, bounds, word_byte)
+    return _span_hashes(raw, starts, ends, _BYTE_VALUE), first_word
+
+
+def exact_hashes(texts: pa.Array) -> np.ndarray:
+    """One hash per text, by all of its bytes as they are."""
+    raw, bounds = text_bytes(texts)
+    return _span_hashes(raw, bounds[:-1], bounds[1:], _EXACT_BYTE_VALUE)
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:

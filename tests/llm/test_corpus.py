@@ -139,6 +139,30 @@ def test_an_encoder_that_forgot_its_pieces_encodes_as_before():
     assert kept.encode(pa.array(texts))[0].tolist() == before == kept.whole(texts)[0].tolist()
 
 
+def test_words_of_any_script_are_encoded_like_whole_texts():
+    draw = random.Random(9)
+    letters = [chr(c) for c in [*range(0x20, 0x7F), *range(0xA1, 0x250), *range(0x380, 0x530)]]
+    texts = ["".join(draw.choices(letters, k=draw.randint(0, 5))) + " " + "".join(draw.choices(letters, k=5)) for _ in range(4000)]
+    texts += [f"{x} {x}{y} {y}" for x, y in zip(letters, letters[1:])]
+    ids, bounds = encoder(vocabulary_path()).encode(pa.array(texts))
+    for text, a, b in zip(texts, bounds, bounds[1:]):
+        assert ids[a:b].tolist() == _ids(text, 0)[:-1]
+
+
+def test_known_pieces_take_little_room():
+    kept = encoder(vocabulary_path())
+    text = pa.array([" ".join(np.base_repr(k * 7919 + 10**6, 26) for k in range(60_000))])
+    kept.encode(text)
+    kept.forget()
+    tracemalloc.start()
+    try:
+        kept.encode(text)
+        assert tracemalloc.get_traced_memory()[0] < 80 * 60_000
+    finally:
+        tracemalloc.stop()
+        kept.forget()
+
+
 def test_passages_are_found_where_brute_force_finds_them(spark, docs, rows, none):
     texts = [t for _, t, *_ in rows]
     items = [("a", " ".join(_words(texts[1])[5:30])), ("b", "ONE"), ("c", None), ("d", "..."), ("a", "not there at all"),
