@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskcast.llm.batches import slices
+from riskcast.llm.batches import return_freed_memory, slices
 from riskcast.llm.words import NOT_SPACE, mix, word_hashes
 from riskcast.session import new_work_dir
 
@@ -32,6 +32,7 @@ KEPT = 0.999  # share that larger counts keep, so that every context has mass le
 TEXTS_PER_BLOCK = 1 << 15
 BLOCK_BYTES = 12 << 20
 BUCKET_TOKENS = 4_000_000
+COUNTED_BYTES, COUNTED_WORDS = 2 << 20, 1_000_000  # of text, and distinct words: counted at once
 
 END = np.uint64(0x5BD1E995A3C59AC3)  # stands for the end of a text, and for what precedes its first word
 _RANKS = range(1, DISCOUNTED + 2)
@@ -65,26 +66,31 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     n = np.diff(first)
     tokens = np.full(len(words) + len(n), END)
     tokens[np.arange(len(words)) + np.repeat(np.arange(len(n)), n)] = words
-    return tokens, np.repeat(np.arange(len(n)), n + 1)
+    return tokens, np.repeat(np.arange(len(n), dtype=np.int32), n + 1)
 
 
 def _count_words(batches):
+    def add_up(words, n, n_all):
+        words, place = np.unique(words, return_inverse=True)
+        return words, *(np.bincount(place, x, len(words)).astype(np.int64) for x in (n, n_all))
+
     def count(found):
-        tokens, learned = (np.concatenate(x) for x in zip(*found))
-        words, place, n = np.unique(tokens, return_inverse=True, return_counts=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(words.view(np.int64)), pa.array(np.bincount(place, learned, len(words)).astype(np.int64)),
-             pa.array(n)], names=["word", "n", "n_all"])
-
-    found = []
-    for batch in slices(batches, "text"):
+        words, n, n_all = add_up(*(np.concatenate(x) for x in zip(*found)))
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n), pa.array(n_all)],
+                                          names=["word", "n", "n_all"])
+
+    found = []  # the words of each slice with their numbers, far fewer than its tokens
+    for batch in slices(batches, "text", COUNTED_BYTES):
         tokens, text = _tokens(batch.column("text"))
-        found.append((tokens, batch.column("learned").to_numpy(zero_copy_only=False).astype(bool)[text]))
-        if sum(len(x[0]) for x in found) > BUCKET_TOKENS:
+        learned = batch.column("learned").to_numpy(zero_copy_only=False).astype(bool)
+        found.append(add_up(tokens, learned[text], None))
+        if sum(len(x[0]) for x in found) > COUNTED_WORDS:
             yield count(found)
             found = []
     if found:
         yield count(found)
+    del found
+    return_freed_memory()
 
 
 def _blocks(batches):
@@ -120,30 +126,42 @@ def _deal(n_buckets: int, spread: dict[int, int]):
     def deal(batches):
         for number, table in enumerate(_blocks(batches)):
             ids, learned = table.column("doc_id").combine_chunks(), table.column("learned").to_numpy().astype(bool)
-            tokens, text = _tokens(table.column("text").combine_chunks())
-            before, route = np.roll(tokens, 1), tokens.copy()
+            found, n = [], 0
+            for part in slices(table.to_batches(), "text", COUNTED_BYTES):
+                own, text = _tokens(part.column("text"))
+                found.append((own, text + np.int32(n)))
+                n += part.num_rows
+            tokens, text = (np.concatenate(x) for x in zip(*found))
+            del found, own
+            texts = np.zeros(len(learned), _TEXT)
+            texts["doc_id"], texts["missing"] = ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False)
+            texts["learned"], texts["n_tokens"] = learned, np.bincount(text, minlength=len(learned))
+            code = (np.arange(len(learned)) + (learned << 15)).astype(np.uint16)[text]
+            del text, table  # a block's arrays are large: each goes as soon as it has served
+            before, route = np.roll(tokens, 1), tokens
             if len(heavy):
                 place = np.minimum(np.searchsorted(heavy, tokens), len(heavy) - 1)
-                split = heavy[place] == tokens
+                split, route = heavy[place] == tokens, tokens.copy()
                 route[split] = mix(tokens[split] + mix(before[split]) % ways[place[split]])
+                del place, split
             order = np.lexsort((before, route))
-            tokens, before, route = tokens[order], before[order], route[order]
+            before, code = before[order], code[order]
+            tokens, route = (tokens[order], route[order]) if len(heavy) else [tokens[order]] * 2
+            del order
             new_word = np.append(True, route[1:] != route[:-1])
             new_pair = new_word | np.append(True, before[1:] != before[:-1])
             word, pair = np.flatnonzero(new_word), np.flatnonzero(new_pair)
             n_before = np.diff(np.append(np.searchsorted(pair, word), len(pair))).astype(np.uint32)
-            n_tokens = np.diff(np.append(pair, len(tokens))).astype(np.uint32)
-            code = (text[order] + (learned[text[order]] << 15)).astype(np.uint16)
+            del new_word, new_pair
+            word_at, pair_at = np.append(word, len(tokens)), np.append(pair, len(tokens))
+            n_tokens = np.diff(pair_at).astype(np.uint32)
             bucket = ((route[word] >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(int)
-            texts = np.zeros(len(learned), _TEXT)
-            texts["doc_id"], texts["missing"] = ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False)
-            texts["learned"], texts["n_tokens"] = learned, np.bincount(text, minlength=len(learned))
             block, rows = (TaskContext.get().partitionId() << 32) + number, []
             home = block % n_buckets  # the bucket that also passes the list of the block's texts on
             for b in np.union1d(bucket, home).tolist():
                 w0, w1 = np.searchsorted(bucket, [b, b + 1])
-                p0, p1 = np.searchsorted(pair, [np.append(word, len(tokens))[w] for w in (w0, w1)])
-                t0, t1 = (np.append(pair, len(tokens))[p] for p in (p0, p1))
+                p0, p1 = np.searchsorted(pair, word_at[[w0, w1]])
+                t0, t1 = pair_at[[p0, p1]]
                 rows.append((b, block, texts.tobytes() if b == home else None, tokens[word[w0:w1]].tobytes(),
                              n_before[w0:w1].tobytes(), _planes(before[pair[p0:p1]]), n_tokens[p0:p1].tobytes(),
                              code[t0:t1].tobytes()))
@@ -152,6 +170,7 @@ def _deal(n_buckets: int, spread: dict[int, int]):
                 [pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.int64()),
                  *[pa.array(c, pa.binary()) for c in columns[2:]]],
                 names=["bucket", "block", "texts", "words", "n_before", "before", "n_tokens", "text"])
+            del tokens, before, route, code, word, pair, word_at, pair_at, n_before, n_tokens, bucket, rows, columns
 
     return deal
 
@@ -163,8 +182,8 @@ def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     new[:1] = True
     for key in keys:
         new[1:] |= key[order[1:]] != key[order[:-1]]
-    number = np.empty(len(order), np.int64)
-    number[order] = np.cumsum(new) - 1
+    number = np.empty(len(order), np.int32)
+    number[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
     return number, order[new]
 
 
@@ -180,18 +199,17 @@ def _count(n_learned: int, shares: np.ndarray, unknown: float, heavy: dict[int,
         before = np.concatenate([_from_planes(x.as_buffer()) for x in table.column("before")])
         n_tokens, codes = read("n_tokens", np.uint32), read("text", np.uint16)
         ends = np.cumsum([0, *map(len, n_tokens)])
-        own = np.zeros(len(word))
+        own = np.zeros(len(word), np.uint32)
         for a, b, n, code in zip(ends[:-1], ends[1:], n_tokens, codes):
             own[a:b] = np.bincount(np.repeat(np.arange(b - a), n), code >> 15, b - a)
         of_word, first = _groups(word)
         n_word = np.bincount(of_word, own, len(first))
         for k in np.flatnonzero(np.isin(word[first], np.array(list(heavy), np.uint64))):
             n_word[k] = heavy[int(word[first[k]])]  # its other bigrams are in other buckets
-        n_word = n_word[of_word]
-        of_pair, pairs = _groups(before, word)
+        del word  # its number stands for it from here on
+        of_pair, pairs = _groups(before, of_word)
         n_pair = np.bincount(of_pair, own, len(pairs))
-        n_follow = n_pair[of_pair]
-        del of_word, of_pair, own
+        del own
 
         partials, missed = [], []  # sums per text, and bigrams that no training text has
         for block, a, b, n, code in zip(table.column("block").to_pylist(), ends[:-1], ends[1:], n_tokens, codes):
@@ -200,7 +218,7 @@ def _count(n_learned: int, shares: np.ndarray, unknown: float, heavy: dict[int,
             present[text] = True
             found = np.flatnonzero(present)
             place = (np.cumsum(present) - 1)[text]
-            token, follow = n_word[entry], n_follow[entry]
+            token, follow = n_word[of_word[entry]], n_pair[of_pair[entry]]
             total = lambda values: np.bincount(place, values, len(found))
             partial = np.zeros(len(found), _PARTIAL)
             partial["text"], partial["known"] = found, total(token > 0)
@@ -223,7 +241,7 @@ def _count(n_learned: int, shares: np.ndarray, unknown: float, heavy: dict[int,
         contexts = pa.table({
             "before": before[seen[context]].view(np.int64), **{f"n{r}": total(n == r).astype(np.int32) for r in _RANKS},
             "more": total(np.where(n > DISCOUNTED + 1, n, 0)).astype(np.int64),
-            "mass": total(probability(n_word[seen])).astype(float)})
+            "mass": total(probability(n_word[of_word[seen]])).astype(float)})
         names = [x.split()[0] for x in _COUNTED.split(", ")]
         whole = pa.concat_tables([by_text, *missed, contexts], promote_options="default")
         pa.default_memory_pool().release_unused()

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskcast.llm import katz
@@ -72,3 +74,17 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b", False)], "doc_id long, text string, learned boolean")
     assert [(r.n_known, r.train_tokens, r.score) for r in katz.score_texts(docs).collect()] == [(0, 0, 0.0)]
     assert katz.score_texts(docs.limit(0)).count() == 0
+
+
+def test_counting_takes_room_for_the_words_and_not_for_all_tokens():
+    draw = np.random.default_rng(3)
+    batches = [pa.RecordBatch.from_pydict({"text": [" ".join(map(str, draw.integers(0, 5000, 600_000)))], "learned": [True]})
+               for _ in range(6)]
+    list(katz._count_words(iter(batches[:1])))
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(katz._count_words(iter(batches)))
+        assert tracemalloc.get_traced_memory()[1] < 80 << 20
+    finally:
+        tracemalloc.stop()
+    assert found.num_rows == 5001 and sum(found.column("n_all").to_pylist()) == 6 * 600_001
