@@ -3,6 +3,7 @@ made-up texts with missing, empty, repeated and very long rows."""
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import tracemalloc
@@ -17,6 +18,7 @@ import corpus_pipeline
 from riskcast.llm import (fingerprints, language, main_text, packing, phrase_index, sequence_files,
                           shards, similar_texts, token_counts, url_filter)
 from riskcast.llm.tokens import encoder, vocabulary_path
+from riskcast.session import ensure_checkpoint_dir
 
 SCHEMA = "doc_id long, text string, file string, n long"  # the last two names clash with internal ones
 
@@ -184,6 +186,17 @@ def test_passages_are_found_where_brute_force_finds_them(spark, docs, rows, none
     assert phrase_index.contamination(none, spark.createDataFrame(items, "item_id string, text string")).count() == 0
 
 
+def test_work_folders_of_a_filter_go_when_it_has_judged(spark):
+    work = lambda: {x for x in os.listdir(ensure_checkpoint_dir(spark).removeprefix("file:"))
+                    if x.startswith(("near-duplicates", "shingle", "shared", "phrase-index"))}
+    text, before = " ".join(f"w{k}" for k in range(50)), work()
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (3, "leaked line")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "leaked line")], "item_id string, text string")
+    left = phrase_index.remove_contaminated(similar_texts.keep_one_of_each(docs), items)
+    assert work() == before
+    assert [r.doc_id for r in left.collect()] == [1]
+
+
 def test_only_rows_that_hold_a_passage_are_removed(spark):
     rows = [(None, "clean"), (None, "a leaked line here"), (None, None), (1, "leaked line"), (1, "clean too"), (2, "leaked")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
