@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from riskcast.llm import similar_texts
 
@@ -41,3 +42,21 @@ def test_many_copies_of_one_text_are_grouped_as_by_brute_force(spark, copies):
     want = _smallest_linked(copies)
     assert [found[k] for k in range(len(copies))] == want
     assert 50 < len(set(want)) < 250
+
+
+def test_no_step_is_planned_with_many_joins(spark, copies, monkeypatch):
+    """The driver keeps the plan of a running step and plans it again after each of its stages, so what a step
+    reads twice has to be stored first."""
+    joins = []
+
+    def planned(df):
+        joins.append(str(df._jdf.queryExecution().optimizedPlan()).count("Join "))
+
+    docs = spark.createDataFrame(list(enumerate(copies + copies[:9])), "doc_id long, text string").coalesce(1)
+    checkpoint, parquet = type(docs).checkpoint, DataFrameWriter.parquet
+    monkeypatch.setattr(type(docs), "checkpoint", lambda df, *a, **k: planned(df) or checkpoint(df, *a, **k))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, *a, **k: planned(to._df) or parquet(to, *a, **k))
+    kept = similar_texts.keep_one_of_each(docs)
+    planned(kept)
+    assert {r.doc_id for r in kept.collect()} == set(_smallest_linked(copies))
+    assert max(joins) <= 6, joins
